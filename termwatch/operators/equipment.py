@@ -122,3 +122,21 @@ def equipment_report_rows(
     )
     names = tables.object_directory.select("object_id", F.col("name").alias("equipment"))
     return rows.join(names, "object_id", "left")
+
+
+def open_contracts_per_live_row(tables: Tables, params: ReportParams) -> DataFrame:
+    """(subject_id, object_id, contract_code, legal_contract) per live address row.
+
+    Each live row yields one row per open-ended subscription of its pair (with
+    that subscription's document, if any), one empty row when the pair has no
+    subscription at all, and nothing when all its subscriptions are dated.
+    """
+    live = live_rows(tables, main_address_ends(tables, params), with_names=False)
+    counts = live.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("live_rows"))
+    subs = pair_subscriptions(tables, counts.select(*PAIR))
+    any_sub = subs.groupBy(*PAIR).agg(F.lit(True).alias("any_subscription"))
+    joined = counts.join(any_sub, PAIR, "left").join(open_links(tables, subs), PAIR, "left")
+    joined = joined.where(F.col("n_open").isNotNull() | F.col("any_subscription").isNull())
+    repeat = F.col("live_rows") * F.coalesce(F.col("n_open"), F.lit(1).cast("long"))
+    rows = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), repeat)))
+    return rows.select(*PAIR, "contract_code", "legal_contract")

@@ -16,7 +16,7 @@ DEFAULT_DAYS = 120
 # The reporting instant the catalog's jobs use when the caller passes none.
 # A fixed instant keeps catalog runs reproducible; the daily job passes the
 # current time instead (see termwatch.cli).
-DEFAULT_AS_OF = dt.datetime(2025, 9, 2, 12, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2025, 9, 3, 8, 30, 0)
 
 # Horizon, in days, of the forecast jobs.
 DEFAULT_HORIZON = 365

@@ -1,0 +1,46 @@
+"""Compare a Spark job with reference SQL run by DuckDB over the same files."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+
+from termwatch.schemas import TABLE_NAMES
+
+
+def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+def _norm(value, float_digits: int):
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, float_digits)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    if hasattr(value, "item") and not isinstance(value, (str, bytes)):
+        return value.item()
+    return value
+
+
+def multiset(rows, float_digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, float_digits) for v in row) for row in rows)
+
+
+def compare(df, con: duckdb.DuckDBPyConnection, sql: str, float_digits: int = 6) -> None:
+    expected_rel = con.execute(sql)
+    expected_columns = [d[0] for d in expected_rel.description]
+    expected = multiset(expected_rel.fetchall(), float_digits)
+    assert list(df.columns) == expected_columns, (df.columns, expected_columns)
+    got = multiset(df.collect(), float_digits)
+    missing = expected - got
+    extra = got - expected
+    assert not missing and not extra, (
+        f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
+        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
+    )

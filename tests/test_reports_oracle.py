@@ -1,0 +1,57 @@
+"""Report jobs against their reference SQL on the sample extracts."""
+
+from __future__ import annotations
+
+import pytest
+
+from termwatch.plans import report_jobs as J
+from termwatch.plans import reports_sql as R
+
+from oracle import compare, duckdb_over
+
+CASES = [
+    (J.contract_expiry_report, R.CONTRACT_EXPIRY_REPORT_SQL),
+    (J.contract_attr_expiry_report, R.CONTRACT_ATTR_EXPIRY_REPORT_SQL),
+    (J.subscription_expiry_report, R.SUBSCRIPTION_EXPIRY_REPORT_SQL),
+    (J.equipment_address_expiry_report, R.EQUIPMENT_ADDRESS_EXPIRY_REPORT_SQL),
+    (J.equipment_attr_expiry_report, R.EQUIPMENT_ATTR_EXPIRY_REPORT_SQL),
+    (J.contract_expiry_within, R.CONTRACT_EXPIRY_WITHIN_SQL),
+    (J.contract_attr_expiry_within, R.CONTRACT_ATTR_EXPIRY_WITHIN_SQL),
+    (J.subscription_expiry_within, R.SUBSCRIPTION_EXPIRY_WITHIN_SQL),
+    (J.equipment_address_expiry_within, R.EQUIPMENT_ADDRESS_EXPIRY_WITHIN_SQL),
+    (J.equipment_attr_expiry_within, R.EQUIPMENT_ATTR_EXPIRY_WITHIN_SQL),
+    (J.contract_expiry_subscriber_codes, R.CONTRACT_EXPIRY_SUBSCRIBER_CODES_SQL),
+    (J.equipment_address_expiry_collapsed, R.EQUIPMENT_ADDRESS_EXPIRY_COLLAPSED_SQL),
+    (J.equipment_attr_expiry_collapsed, R.EQUIPMENT_ATTR_EXPIRY_COLLAPSED_SQL),
+    (J.contract_expiry_ordered, R.CONTRACT_EXPIRY_ORDERED_SQL),
+    (J.subscription_expiry_ordered, R.SUBSCRIPTION_EXPIRY_ORDERED_SQL),
+    (J.contract_attr_expiry_ordered, R.CONTRACT_ATTR_EXPIRY_ORDERED_SQL),
+    (J.equipment_address_expiry_ordered, R.EQUIPMENT_ADDRESS_EXPIRY_ORDERED_SQL),
+    (J.equipment_attr_expiry_ordered, R.EQUIPMENT_ATTR_EXPIRY_ORDERED_SQL),
+    (J.matching_groups, R.MATCHING_GROUPS_SQL),
+    (J.subscriber_group_tags, R.SUBSCRIBER_GROUP_TAGS_SQL),
+    (J.contract_parties, R.CONTRACT_PARTIES_SQL),
+    (J.contract_end_attributes, R.CONTRACT_END_ATTRIBUTES_SQL),
+    (J.active_addenda_own_date, R.ACTIVE_ADDENDA_OWN_DATE_SQL),
+    (J.addenda_inherited_attr_date, R.ADDENDA_INHERITED_ATTR_DATE_SQL),
+    (J.root_subscription_details, R.ROOT_SUBSCRIPTION_DETAILS_SQL),
+    (J.equipment_main_address_rows, R.EQUIPMENT_MAIN_ADDRESS_ROWS_SQL),
+    (J.equipment_attr_rows, R.EQUIPMENT_ATTR_ROWS_SQL),
+    (J.equipment_open_contracts, R.EQUIPMENT_OPEN_CONTRACTS_SQL),
+    (J.expiry_reports_union, R.EXPIRY_REPORTS_UNION_SQL),
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+@pytest.fixture(scope="module")
+def con(folder):
+    return duckdb_over(folder)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_reference_sql(spark, folder, con, job, sql):
+    compare(job(spark, folder), con, sql)
