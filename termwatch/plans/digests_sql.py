@@ -1,0 +1,176 @@
+"""Reference SQL (DuckDB) of the digest jobs, for differential tests.
+
+Built on the union of the five reports from ``reports_sql``.  The markup is
+the one ``termwatch.operators.digest`` renders, so bodies compare as exact
+strings.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from termwatch.operators.digest import SECTION_COLUMNS, header_html, html_text
+from termwatch.params import DEFAULT_AS_OF, DEFAULT_DAYS, DIGEST_INTRO, MAILING_LIST_LABEL, SECTIONS
+from termwatch.plans.digest_jobs import AS_SHIPPED_LAYOUT, DEFAULT_RECIPIENT, DEFAULT_SENDER, DEFAULT_SUBJECT
+from termwatch.plans.reports_sql import (
+    AS_OF_TEXT,
+    EXPIRY_REPORTS_UNION_ROWS_SQL,
+    EXPIRY_REPORTS_WITHIN_UNION_ROWS_SQL,
+    STAGED_TABLES_SQL,
+)
+
+
+def _esc(expr: str) -> str:
+    return (
+        f"replace(replace(replace(replace({expr}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '\"', '&quot;')"
+    )
+
+
+def _cell(column: str) -> str:
+    text = f"strftime({column}, '%Y-%m-%d %H:%M:%S')" if column == "end_ts" else f"CAST({column} AS VARCHAR)"
+    return f"'<td>' || COALESCE({_esc(text)}, '') || '</td>'"
+
+
+def _row_case() -> str:
+    branches = " ".join(
+        f"WHEN {number} THEN '<tr>' || {' || '.join(_cell(c) for c in columns)} || '</tr>'"
+        for number, columns in SECTION_COLUMNS.items()
+    )
+    return f"CASE section {branches} END"
+
+
+def _header_case() -> str:
+    branches = " ".join(f"WHEN {n} THEN '{header_html(n)}'" for n in SECTION_COLUMNS)
+    return f"CASE section {branches} END"
+
+
+_ORDER = ", ".join(
+    ["CASE WHEN section IN (2, 4) THEN NULL ELSE subject_id END NULLS FIRST",
+     "CASE WHEN section IN (2, 4) THEN end_ts END NULLS FIRST"]
+    + [f"{c} ASC NULLS FIRST" for c in (
+        "legal_name", "subscriber_code", "contract_code", "legal_contract", "equipment", "service", "end_ts",
+        "group_names", "emails")]
+)
+
+
+def _parts_sql(routing_sql: str) -> str:
+    """CTEs ``routed`` and ``parts`` (recipient, section, n_rows, mailing_list, html)."""
+    return f""", routed AS ({routing_sql}),
+parts AS (
+    SELECT recipient, section, count(*) AS n_rows,
+           array_to_string(list_sort(list_distinct(list(emails))), ', ') AS mailing_list,
+           '<table>' || {_header_case()} || string_agg(tr, '' ORDER BY {_ORDER}) || '</table>' AS html
+    FROM (SELECT *, {_row_case()} AS tr FROM routed)
+    GROUP BY recipient, section
+)
+"""
+
+
+def _fixed(recipient: str) -> str:
+    return f"SELECT *, '{recipient}' AS recipient FROM union_report"
+
+
+def _per_address(fallback: str) -> str:
+    return (
+        "SELECT u.*, r.recipient FROM union_report u, "
+        "unnest(CASE WHEN u.emails IS NULL THEN ['" + fallback + "'] "
+        "ELSE list_distinct(list_filter(string_split(u.emails, ', '), lambda x: x <> '')) END) AS r(recipient)"
+    )
+
+
+def _slots_sql(layout) -> str:
+    values = ", ".join(f"({i + 1}, '{title}', {section})" for i, (title, section) in enumerate(layout))
+    return f", slots AS (SELECT * FROM (VALUES {values}) v(slot, title, section))\n"
+
+
+STANDARD = tuple((title, number) for number, title, _ in SECTIONS)
+AS_SHIPPED = tuple((slot.title, slot.section) for slot in AS_SHIPPED_LAYOUT)
+
+
+def _slot_rows_sql(union_rows_sql: str, layout, recipient: str) -> str:
+    return (
+        STAGED_TABLES_SQL
+        + union_rows_sql
+        + _parts_sql(_fixed(recipient))
+        + _slots_sql(layout)
+        + """SELECT s.slot AS section, s.title, COALESCE(p.n_rows, 0) AS n_rows,
+       COALESCE(p.mailing_list, '') AS mailing_list, COALESCE(p.html, 'Нет данных') AS html
+FROM slots s LEFT JOIN parts p ON p.section = s.section
+"""
+    )
+
+
+_SLOT_ROWS = _slot_rows_sql(EXPIRY_REPORTS_UNION_ROWS_SQL, STANDARD, DEFAULT_RECIPIENT)
+
+REPORT_MAILING_LISTS_SQL = f"SELECT section, title, mailing_list, n_rows FROM ({_SLOT_ROWS})"
+DIGEST_SECTIONS_SQL = f"SELECT section, title, n_rows, html FROM ({_SLOT_ROWS})"
+
+RECIPIENT_ROW_COUNTS_SQL = (
+    STAGED_TABLES_SQL
+    + EXPIRY_REPORTS_UNION_ROWS_SQL
+    + "SELECT section, emails, count(*) AS n_rows FROM union_report WHERE emails IS NOT NULL GROUP BY section, emails\n"
+)
+
+
+def _digest_sql(
+    union_rows_sql: str, layout, routing_sql: str, fallback: str, days: int, with_counts: bool, as_of_text: str
+) -> str:
+    intro = "<br><br>" + html_text(DIGEST_INTRO.format(days=days)) + "<br>"
+    label = html_text(MAILING_LIST_LABEL)
+    counts = "SUM(COALESCE(p.n_rows, 0)) AS n_rows, " if with_counts else ""
+    sql = (
+        STAGED_TABLES_SQL
+        + union_rows_sql
+        + _parts_sql(routing_sql)
+        + _slots_sql(layout)
+        + f""", recipients AS (SELECT DISTINCT recipient FROM routed UNION SELECT '{fallback}')
+SELECT CAST((SELECT as_of FROM params) AS DATE) AS run_date, '{DEFAULT_SENDER}' AS sender, r.recipient,
+       '{DEFAULT_SUBJECT}' AS subject, {counts}
+       '{intro}' || string_agg(
+           '<h3>' || s.title || '</h3>{label}<br>' || {_esc("COALESCE(p.mailing_list, '')")} || '<br>'
+           || COALESCE(p.html, 'Нет данных'), '' ORDER BY s.slot) AS body_html
+FROM recipients r CROSS JOIN slots s
+LEFT JOIN parts p ON p.recipient = r.recipient AND p.section = s.section
+GROUP BY r.recipient
+"""
+    )
+    return sql.replace(f"TIMESTAMP '{AS_OF_TEXT}'", f"TIMESTAMP '{as_of_text}'")
+
+
+EXPIRY_DIGEST_RUN_SQL = _digest_sql(
+    EXPIRY_REPORTS_UNION_ROWS_SQL, STANDARD, _fixed(DEFAULT_RECIPIENT), DEFAULT_RECIPIENT, DEFAULT_DAYS, False,
+    AS_OF_TEXT,
+)
+EXPIRY_DIGEST_WITHIN_SQL = _digest_sql(
+    EXPIRY_REPORTS_WITHIN_UNION_ROWS_SQL, STANDARD, _fixed(DEFAULT_RECIPIENT), DEFAULT_RECIPIENT, DEFAULT_DAYS,
+    False, AS_OF_TEXT,
+)
+DIGEST_AS_SHIPPED_SQL = _digest_sql(
+    EXPIRY_REPORTS_UNION_ROWS_SQL, AS_SHIPPED, _fixed(DEFAULT_RECIPIENT), DEFAULT_RECIPIENT, DEFAULT_DAYS, False,
+    AS_OF_TEXT,
+)
+PER_RECIPIENT_DIGESTS_SQL = _digest_sql(
+    EXPIRY_REPORTS_UNION_ROWS_SQL, STANDARD, _per_address(DEFAULT_RECIPIENT), DEFAULT_RECIPIENT, DEFAULT_DAYS,
+    True, AS_OF_TEXT,
+)
+
+
+def _daily_digest_at(as_of: dt.datetime) -> str:
+    text = as_of.strftime("%Y-%m-%d %H:%M:%S")
+    return _digest_sql(
+        EXPIRY_REPORTS_UNION_ROWS_SQL, STANDARD, _fixed(DEFAULT_RECIPIENT), DEFAULT_RECIPIENT, DEFAULT_DAYS, False,
+        text,
+    )
+
+
+def _union_of_days(as_of_values) -> str:
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({_daily_digest_at(a)})" for a in as_of_values)
+
+
+# The backfill's default range: three days from the default run, same time of day.
+EXPIRY_BACKFILL_SQL = _union_of_days([DEFAULT_AS_OF + dt.timedelta(days=i) for i in range(3)])
+
+# The rerun sequence's default runs: day 1, day 2, then day 1 again two hours later.
+OUTBOX_RERUN_REPLACE_SQL = _union_of_days(
+    [DEFAULT_AS_OF + dt.timedelta(hours=2), DEFAULT_AS_OF + dt.timedelta(days=1)]
+)

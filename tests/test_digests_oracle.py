@@ -1,0 +1,37 @@
+"""Digest jobs against their reference SQL on the sample extracts."""
+
+from __future__ import annotations
+
+import pytest
+
+from termwatch.plans import digest_jobs as D
+from termwatch.plans import digests_sql as S
+
+from oracle import compare, duckdb_over
+
+CASES = [
+    (D.report_mailing_lists, S.REPORT_MAILING_LISTS_SQL),
+    (D.digest_sections, S.DIGEST_SECTIONS_SQL),
+    (D.recipient_row_counts, S.RECIPIENT_ROW_COUNTS_SQL),
+    (D.expiry_digest_run, S.EXPIRY_DIGEST_RUN_SQL),
+    (D.expiry_digest_within, S.EXPIRY_DIGEST_WITHIN_SQL),
+    (D.digest_as_shipped, S.DIGEST_AS_SHIPPED_SQL),
+    (D.per_recipient_digests, S.PER_RECIPIENT_DIGESTS_SQL),
+    (D.expiry_backfill, S.EXPIRY_BACKFILL_SQL),
+    (D.outbox_rerun_replace, S.OUTBOX_RERUN_REPLACE_SQL),
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+@pytest.fixture(scope="module")
+def con(folder):
+    return duckdb_over(folder)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_digest_job_matches_reference_sql(spark, folder, con, job, sql):
+    compare(job(spark, folder), con, sql)
