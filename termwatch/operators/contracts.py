@@ -12,16 +12,24 @@ subscriber's own account code instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.dates import is_due, not_expired
 from termwatch.params import ReportParams
 from termwatch.sources.staging import Tables
 
+DateTest = Callable[[Column], Column]
+
 CANDIDATE_COLUMNS = ("subject_id", "legal_name", "subscriber_code", "doc_id", "code", "remark", "end_ts")
 
 
+def _test(date_test: DateTest | None, params: ReportParams) -> DateTest:
+    return date_test if date_test is not None else (lambda end: is_due(end, params))
+
+
 def active_contracts(tables: Tables, params: ReportParams) -> DataFrame:
     docs = tables.contract_docs
     return docs.where(F.col("parent_doc_id").isNull() & (F.col("state_id") == params.active_state_id))
@@ -112,16 +120,16 @@ def active_addenda_own_date(tables: Tables, params: ReportParams) -> DataFrame:
 
 
 def contract_candidates(
-    tables: Tables, params: ReportParams, addendum_code: str = "contract", due_only: bool = True
+    tables: Tables, params: ReportParams, addendum_code: str = "contract", date_test: DateTest | None = None
 ) -> DataFrame:
     """Distinct unexpired contracts and addenda, by their own end date.
 
-    With ``due_only`` the due test is applied before the distinct (it only
-    reads ``end_ts``, one of the distinct fields, so the order does not
-    change the result and the shuffle carries only due rows).
+    ``date_test`` (the due test by default) is applied before the distinct:
+    it only reads ``end_ts``, one of the distinct fields, so the order does
+    not change the result and the shuffle carries only the rows kept.
     """
     end = F.col("end_ts")
-    keep = not_expired(end, params) & (is_due(end, params) if due_only else F.lit(True))
+    keep = not_expired(end, params) & _test(date_test, params)(end)
     contracts = active_contracts(tables, params).where(keep)
     direct = contract_parties(tables, params, contracts)
     addenda = active_addenda(tables, params).where(keep)
@@ -153,10 +161,12 @@ def addenda_inherited_attr_date(tables: Tables, params: ReportParams) -> DataFra
     return addenda_inherited_date(tables, params, base)
 
 
-def contract_attr_candidates(tables: Tables, params: ReportParams, due_only: bool = True) -> DataFrame:
+def contract_attr_candidates(
+    tables: Tables, params: ReportParams, date_test: DateTest | None = None
+) -> DataFrame:
     """Distinct unexpired contracts by attribute date, plus inheriting addenda."""
     end = F.col("end")
-    keep = not_expired(end, params) & (is_due(end, params) if due_only else F.lit(True))
+    keep = not_expired(end, params) & _test(date_test, params)(end)
     base = contract_end_attributes(tables, params).where(keep)
     attached = addenda_inherited_date(tables, params, base).drop("parent_doc_id")
     rows = base.unionByName(attached).distinct()

@@ -140,3 +140,24 @@ def open_contracts_per_live_row(tables: Tables, params: ReportParams) -> DataFra
     repeat = F.col("live_rows") * F.coalesce(F.col("n_open"), F.lit(1).cast("long"))
     rows = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), repeat)))
     return rows.select(*PAIR, "contract_code", "legal_contract")
+
+
+def pair_weights(tables: Tables, live: DataFrame) -> DataFrame:
+    """(subject_id, object_id, weight): report rows per live row of each pair.
+
+    The total over the pair's links: ``k x m`` with ``m`` open-ended
+    subscriptions, ``k`` with no subscription at all, else 1.
+    """
+    counts = live.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("live_rows"))
+    subs = pair_subscriptions(tables, counts.select(*PAIR))
+    stats = subs.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("n_subs"),
+        F.count(F.when(F.col("end_ts").isNull(), F.lit(1))).alias("n_open"),
+    )
+    joined = counts.join(stats, PAIR, "left")
+    weight = (
+        F.when(F.col("n_open") > 0, F.col("live_rows") * F.col("n_open"))
+        .when(F.col("n_subs").isNull(), F.col("live_rows"))
+        .otherwise(F.lit(1).cast("long"))
+    )
+    return joined.select(*PAIR, weight.alias("weight"))

@@ -7,7 +7,9 @@ document's state is not checked, and it may be a contract or an addendum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions.dates import is_due, not_expired
@@ -32,11 +34,16 @@ def documents(tables: Tables) -> DataFrame:
     )
 
 
-def root_subscriptions(tables: Tables, params: ReportParams, due_only: bool = False) -> DataFrame:
+def root_subscriptions(
+    tables: Tables, params: ReportParams, due_only: bool = False, date_test: Callable[[Column], Column] | None = None
+) -> DataFrame:
     subs = tables.subscriptions
-    keep = F.col("parent_subscription_id").isNull() & not_expired(F.col("end_ts"), params)
+    end = F.col("end_ts")
+    keep = F.col("parent_subscription_id").isNull() & not_expired(end, params)
     if due_only:
-        keep = keep & is_due(F.col("end_ts"), params)
+        keep = keep & is_due(end, params)
+    if date_test is not None:
+        keep = keep & date_test(end)
     return subs.where(keep)
 
 
@@ -50,5 +57,7 @@ def with_details(subs: DataFrame, tables: Tables) -> DataFrame:
     return rows.select(*DETAIL_COLUMNS[:6], F.col("object_label").alias("equipment"), "service", "end_ts")
 
 
-def root_subscription_details(tables: Tables, params: ReportParams, due_only: bool = False) -> DataFrame:
-    return with_details(root_subscriptions(tables, params, due_only), tables)
+def root_subscription_details(
+    tables: Tables, params: ReportParams, due_only: bool = False, date_test: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    return with_details(root_subscriptions(tables, params, due_only, date_test), tables)

@@ -1,0 +1,86 @@
+"""Reference SQL (DuckDB) of the planning and workload jobs.
+
+The forecast is stated the long way: every candidate row of every report
+(no due test), its look-ahead day, then a count per section and day.
+"""
+
+from __future__ import annotations
+
+from termwatch.plans.reports_sql import EXPIRY_REPORTS_UNION_ROWS_SQL, STAGED_TABLES_SQL, union_rows_sql
+
+_CANDIDATES = union_rows_sql("TRUE")
+
+_DAYS_AHEAD = (
+    "CAST(CAST(end_ts + INTERVAL 1 SECOND AS DATE) - CAST((SELECT as_of FROM params) AS DATE) AS INTEGER)"
+)
+
+EXPIRY_FORECAST_BY_DAY_SQL = (
+    STAGED_TABLES_SQL
+    + _CANDIDATES
+    + f"""SELECT section, days_ahead, CAST((SELECT as_of FROM params) AS DATE) + days_ahead AS due_date,
+       count(*) AS n_rows
+FROM (SELECT section, {_DAYS_AHEAD} AS days_ahead FROM union_rows)
+WHERE days_ahead BETWEEN 0 AND (SELECT horizon FROM params)
+GROUP BY section, days_ahead
+"""
+)
+
+# Exact distinct counts; the job's estimates must lie within 5% of these.
+EXACT_DISTINCT_DUE_SUBSCRIBERS_SQL = (
+    STAGED_TABLES_SQL
+    + _CANDIDATES
+    + f"""SELECT section, days_ahead, CAST(count(DISTINCT subject_id) AS DOUBLE) AS approx_subscribers
+FROM (SELECT section, subject_id, {_DAYS_AHEAD} AS days_ahead FROM union_rows)
+WHERE days_ahead BETWEEN 0 AND (SELECT horizon FROM params)
+GROUP BY section, days_ahead
+"""
+)
+
+SUBSCRIBER_EXPIRY_SUMMARY_SQL = (
+    STAGED_TABLES_SQL
+    + EXPIRY_REPORTS_UNION_ROWS_SQL
+    + """, counts AS (
+    SELECT subject_id,
+           count(*) FILTER (WHERE section = 1) AS n_equipment_address,
+           count(*) FILTER (WHERE section = 2) AS n_contract,
+           count(*) FILTER (WHERE section = 3) AS n_contract_attr,
+           count(*) FILTER (WHERE section = 4) AS n_subscription,
+           count(*) FILTER (WHERE section = 5) AS n_equipment_attr
+    FROM union_report GROUP BY subject_id
+)
+SELECT c.subject_id, s.legal_name, c.n_equipment_address, c.n_contract, c.n_contract_attr, c.n_subscription,
+       c.n_equipment_attr,
+       c.n_equipment_address + c.n_contract + c.n_contract_attr + c.n_subscription + c.n_equipment_attr AS n_total,
+       t.group_names, t.emails
+FROM counts c
+LEFT JOIN s_subscribers s ON s.subject_id = c.subject_id
+LEFT JOIN tags t ON t.subject_id = c.subject_id
+"""
+)
+
+GROUP_EXPIRY_WORKLOAD_SQL = (
+    STAGED_TABLES_SQL
+    + EXPIRY_REPORTS_UNION_ROWS_SQL
+    + """, member_of AS (SELECT DISTINCT subject_id, group_id FROM s_group_members)
+SELECT g.group_id, u.section, d.code AS email, count(*) AS n_rows, count(DISTINCT u.subject_id) AS n_subscribers
+FROM union_report u
+JOIN member_of m ON m.subject_id = u.subject_id
+JOIN matching g ON g.group_id = m.group_id
+LEFT JOIN s_subject_directory d ON d.subject_id = g.group_id
+GROUP BY g.group_id, u.section, d.code
+"""
+)
+
+RECIPIENT_WORKLOAD_SQL = (
+    STAGED_TABLES_SQL
+    + EXPIRY_REPORTS_UNION_ROWS_SQL
+    + """, routed AS (
+    SELECT u.section, u.subject_id, r.recipient
+    FROM union_report u,
+         unnest(CASE WHEN u.emails IS NULL THEN [NULL::VARCHAR]
+                ELSE list_distinct(list_filter(string_split(u.emails, ', '), lambda x: x <> '')) END) AS r(recipient)
+)
+SELECT section, recipient, count(*) AS n_rows, count(DISTINCT subject_id) AS n_subscribers
+FROM routed GROUP BY section, recipient
+"""
+)
