@@ -1,0 +1,99 @@
+"""Reference SQL (DuckDB) of the data-quality jobs."""
+
+from __future__ import annotations
+
+from termwatch.plans.quality_jobs import REFERENCE_CHECKS
+from termwatch.plans.reports_sql import (
+    CONTRACT_ROWS_SQL,
+    EQUIPMENT_ADDRESS_ROWS_SQL,
+    EXACT_DUE_SQL,
+    STAGED_TABLES_SQL,
+)
+from termwatch.schemas import TABLE_NAMES
+
+DUPLICATE_ROW_COUNTS_SQL = STAGED_TABLES_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM s_{t})) "
+    f"AS n_distinct, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM s_{t})) AS n_repeated FROM s_{t}"
+    for t in TABLE_NAMES
+)
+
+UNRESOLVED_REFERENCES_SQL = STAGED_TABLES_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{check}' AS check_name, count(*) AS n_rows, count(DISTINCT r.{col}) AS n_ids "
+    f"FROM s_{table} r WHERE r.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM s_{target} x WHERE x.{target_col} = r.{col})"
+    for check, table, col, target, target_col in REFERENCE_CHECKS
+)
+
+SUBSCRIPTIONS_MISSING_DOCUMENTS_SQL = (
+    STAGED_TABLES_SQL
+    + f"""SELECT r.subscription_id, r.customer_id, r.doc_id, r.end_ts,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM s_subscribers s WHERE s.subject_id = r.customer_id)
+            THEN 'no_subscriber' ELSE 'no_document' END AS reason
+FROM s_subscriptions r
+WHERE r.parent_subscription_id IS NULL AND r.end_ts > (SELECT as_of FROM params) AND {EXACT_DUE_SQL}
+  AND (NOT EXISTS (SELECT 1 FROM s_subscribers s WHERE s.subject_id = r.customer_id)
+       OR NOT EXISTS (SELECT 1 FROM s_contract_docs d WHERE d.doc_id = r.doc_id))
+"""
+)
+
+EXPIRED_PARENT_ADDENDA_SQL = (
+    STAGED_TABLES_SQL
+    + CONTRACT_ROWS_SQL
+    + f"""SELECT DISTINCT d2.subject_id, r.doc_id, r.parent_doc_id, r.end_ts, p.end_ts AS parent_end_ts
+FROM s_contract_docs r
+JOIN documents d2 ON r.parent_doc_id = d2.doc_id
+JOIN s_contract_docs p ON p.doc_id = r.parent_doc_id
+WHERE r.state_id = 1 AND r.end_ts > (SELECT as_of FROM params) AND {EXACT_DUE_SQL}
+  AND p.end_ts IS NOT NULL AND p.end_ts <= (SELECT as_of FROM params)
+"""
+)
+
+CONTRACT_ATTR_CONFLICTS_SQL = (
+    STAGED_TABLES_SQL
+    + """SELECT v.doc_id, count(DISTINCT v.date_value) AS n_values, min(v.date_value) AS first_end,
+       max(v.date_value) AS last_end
+FROM s_doc_values v
+JOIN s_contract_docs c ON c.doc_id = v.doc_id AND c.parent_doc_id IS NULL AND c.state_id = 1
+WHERE v.type_code = 'END_DATE_OF_CONTRACT' AND v.date_value IS NOT NULL
+GROUP BY v.doc_id
+HAVING count(DISTINCT v.date_value) >= 2
+"""
+)
+
+INACTIVE_DOCUMENT_SUBSCRIPTIONS_SQL = (
+    STAGED_TABLES_SQL
+    + f"""SELECT r.subscription_id, r.doc_id, d.state_id, d.parent_doc_id IS NOT NULL AS is_addendum, r.end_ts
+FROM s_subscriptions r
+JOIN s_subscribers s ON s.subject_id = r.customer_id
+JOIN s_contract_docs d ON d.doc_id = r.doc_id
+WHERE r.parent_subscription_id IS NULL AND r.end_ts > (SELECT as_of FROM params) AND {EXACT_DUE_SQL}
+  AND (d.state_id IS NULL OR d.state_id <> 1)
+"""
+)
+
+EQUIPMENT_ROW_MULTIPLICITY_SQL = (
+    STAGED_TABLES_SQL
+    + EQUIPMENT_ADDRESS_ROWS_SQL
+    + f""", report_pairs AS (
+    SELECT r.subject_id, r.object_id, count(*) AS report_rows
+    FROM (
+        SELECT o.subject_id, o.object_id, o.object_end AS end_ts
+        FROM objects o
+        LEFT JOIN documents doc ON doc.subject_id = o.subject_id AND doc.object_id = o.object_id
+    ) r
+    WHERE {EXACT_DUE_SQL}
+    GROUP BY r.subject_id, r.object_id
+)
+SELECT p.subject_id, p.object_id,
+       (SELECT count(*) FROM objects o WHERE o.subject_id = p.subject_id AND o.object_id = p.object_id)
+           AS live_rows,
+       (SELECT count(*) FROM objects r WHERE r.subject_id = p.subject_id AND r.object_id = p.object_id
+            AND {EXACT_DUE_SQL.replace("r.end_ts", "r.object_end")}) AS due_rows,
+       (SELECT count(*) FROM s_subscriptions s WHERE s.customer_id = p.subject_id AND s.object_id = p.object_id
+            AND s.end_ts IS NULL) AS open_subscriptions,
+       EXISTS (SELECT 1 FROM s_subscriptions s WHERE s.customer_id = p.subject_id AND s.object_id = p.object_id)
+           AS any_subscription,
+       p.report_rows
+FROM report_pairs p
+"""
+)
