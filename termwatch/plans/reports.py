@@ -70,7 +70,7 @@ def subscription_report(tables: Tables, params: ReportParams, keep_keys: bool =
     return _finish(rows, SUBSCRIPTION_REPORT_COLUMNS, keep_keys)
 
 
-def _equipment_report(
+def equipment_report_from_ends(
     tables: Tables, params: ReportParams, ends: DataFrame, keep_keys: bool, collapse: bool
 ) -> DataFrame:
     rows = equipment.equipment_report_rows(tables, params, ends, collapse=collapse)
@@ -93,7 +93,7 @@ def equipment_address_report(
 ) -> DataFrame:
     """Equipment whose main physical address is due."""
     ends = equipment.main_address_ends(tables, params)
-    return _equipment_report(tables, params, ends, keep_keys, collapse)
+    return equipment_report_from_ends(tables, params, ends, keep_keys, collapse)
 
 
 def equipment_attr_report(
@@ -101,7 +101,7 @@ def equipment_attr_report(
 ) -> DataFrame:
     """Equipment whose displayed end-date attribute is due."""
     ends = equipment.attribute_ends(tables, params)
-    return _equipment_report(tables, params, ends, keep_keys, collapse)
+    return equipment_report_from_ends(tables, params, ends, keep_keys, collapse)
 
 
 REPORTS = {
@@ -111,6 +111,3 @@ REPORTS = {
     "subscription": subscription_report,
     "equipment_attr": equipment_attr_report,
 }
-
-# Sort key of each report in the digest: by end date, or by subscriber id.
-SECTION_SORT_KEY = {1: "subject_id", 2: "end_ts", 3: "subject_id", 4: "end_ts", 5: "subject_id"}

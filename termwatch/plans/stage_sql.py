@@ -1,0 +1,32 @@
+"""Reference SQL (DuckDB) of the staging jobs and the alert streams."""
+
+from __future__ import annotations
+
+from termwatch.plans.reports_sql import (
+    EQUIPMENT_ATTR_EXPIRY_REPORT_SQL,
+    EXACT_DUE_SQL,
+    STAGED_TABLES_SQL,
+    SUBSCRIPTION_EXPIRY_REPORT_SQL,
+)
+
+STAGE_CONTRACT_DOCS_SQL = STAGED_TABLES_SQL + "SELECT * FROM s_contract_docs\n"
+STAGE_SUBSCRIPTIONS_SQL = STAGED_TABLES_SQL + "SELECT * FROM s_subscriptions\n"
+
+# The SQL-text report must equal the DataFrame report for the same day shift.
+SQL_SUBSCRIPTION_REPORT_DAY_SHIFT_SQL = SUBSCRIPTION_EXPIRY_REPORT_SQL
+
+SUBSCRIPTION_EXPIRY_STREAM_SQL = (
+    STAGED_TABLES_SQL
+    + f"""SELECT r.subscription_id, jr.legal_name, jr.code AS subscriber_code, doc.code AS contract_code,
+       doc.remark AS legal_contract, r.object_label AS equipment, r.service, r.end_ts, t.group_names, t.emails,
+       r.changed_ts
+FROM s_subscriptions r
+JOIN s_subscribers jr ON r.customer_id = jr.subject_id
+JOIN s_contract_docs doc ON r.doc_id = doc.doc_id
+LEFT JOIN tags t ON t.subject_id = r.customer_id
+WHERE r.parent_subscription_id IS NULL AND r.end_ts > (SELECT as_of FROM params) AND {EXACT_DUE_SQL}
+"""
+)
+
+# Once the whole table has streamed in, the alerts are the batch report.
+EQUIPMENT_ATTR_EXPIRY_STREAM_SQL = EQUIPMENT_ATTR_EXPIRY_REPORT_SQL
