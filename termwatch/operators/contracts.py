@@ -5,9 +5,9 @@ pair each contract with every subscriber that is party to it (repeated
 party rows repeat).  Addenda are active documents whose parent is such a
 contract; they are reported under the parent's subscriber rows.
 
-On addendum rows the subscriber column shows the parent contract's code, as
-the original reports do; ``addendum_code="subscriber"`` shows the
-subscriber's own account code instead.
+On addendum rows the subscriber column shows the parent contract's code (the
+established layout of these reports); ``addendum_code="subscriber"`` shows
+the subscriber's own account code instead.
 """
 
 from __future__ import annotations

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from termwatch.functions.dates import is_due, not_expired
 from termwatch.params import ReportParams
+from termwatch.session import materialize
 from termwatch.sources.staging import Tables
 
 PAIR = ["subject_id", "object_id"]
@@ -111,8 +112,16 @@ def link_multiplicity(
 def equipment_report_rows(
     tables: Tables, params: ReportParams, ends: DataFrame, collapse: bool = False
 ) -> DataFrame:
-    """Due live rows with their link documents, repeated as the report lists them."""
-    live = live_rows(tables, ends, with_names=False)
+    """Due live rows with their link documents, repeated as the report lists them.
+
+    Only objects with a due end matter, so the end rows are reduced to those
+    objects before they meet the owners and subscribers; the multiplicity
+    still counts every live row of each due pair.  The reduced live rows are
+    materialized once, as they feed the due rows, the pair counts and the
+    pair set.
+    """
+    due_objects = ends.where(is_due(F.col("end_ts"), params)).select("object_id").distinct()
+    live = materialize(live_rows(tables, ends.join(due_objects, "object_id", "left_semi"), with_names=False))
     due = live.where(is_due(F.col("end_ts"), params))
     pairs = due.select(*PAIR).distinct()
     mult = link_multiplicity(tables, live, pairs, collapse)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.params import ReportParams
+from termwatch.session import materialize
 from termwatch.sources.staging import Tables
 
 
@@ -59,7 +60,12 @@ def subscriber_tags(tables: Tables, params: ReportParams, subjects: DataFrame |
 
 
 def attach_tags(rows: DataFrame, tables: Tables, params: ReportParams, key: str = "subject_id") -> DataFrame:
-    """Left-join the tags of each row's subscriber; untagged rows keep NULLs."""
+    """Left-join the tags of each row's subscriber; untagged rows keep NULLs.
+
+    The rows are materialized first: they feed both the subscriber set of the
+    tag lookup and the output, and would otherwise be computed twice.
+    """
+    rows = materialize(rows)
     subjects = rows.select(F.col(key).alias("subject_id")).distinct()
     tags = subscriber_tags(tables, params, subjects).withColumnRenamed("subject_id", key)
     return rows.join(tags, key, "left")

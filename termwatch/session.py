@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -64,3 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/termwatch/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a (small, already reduced) intermediate once and read it back.
+
+    Used where one reduced set feeds several branches of a plan (the due rows
+    of a report feed both the tag lookup and the output): without it every
+    branch would rescan and rejoin the large source tables.  The copy goes to
+    the shared checkpoint folder, so a lost executor costs a re-read, not a
+    recomputation, and the lineage stops here.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -93,5 +93,26 @@ class Tables:
         return {name: self.table(name) for name in TABLE_NAMES}
 
 
-def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
-    return Tables.from_folder(spark, tables_dir)
+_OPENED: dict[tuple[int, str], Tables] = {}
+
+
+def load_tables(spark: SparkSession, tables_dir: str, reuse: bool = True) -> Tables:
+    """The staged tables of ``tables_dir``.
+
+    Jobs of one session share the staged frames of a folder, so the file
+    listing and footer reads happen once per session rather than once per
+    job.  Call :func:`forget_tables` after replacing extracts in place while
+    the session lives, or pass ``reuse=False``.
+    """
+    if not reuse:
+        return Tables.from_folder(spark, tables_dir)
+    key = (id(spark), tables_dir.rstrip("/"))
+    tables = _OPENED.get(key)
+    if tables is None or tables.spark is not spark:
+        tables = _OPENED[key] = Tables.from_folder(spark, tables_dir)
+    return tables
+
+
+def forget_tables() -> None:
+    """Drop the shared staged frames; the next job reads the folders afresh."""
+    _OPENED.clear()
