@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.params import ReportParams
-from termwatch.session import materialize
 from termwatch.sources.staging import Tables
 
 
@@ -62,15 +61,22 @@ def subscriber_tags(tables: Tables, params: ReportParams, subjects: DataFrame |
 def attach_tags(rows: DataFrame, tables: Tables, params: ReportParams, key: str = "subject_id") -> DataFrame:
     """Left-join the tags of each row's subscriber; untagged rows keep NULLs.
 
-    The rows are materialized first: they feed both the subscriber set of the
-    tag lookup and the output, and would otherwise be computed twice.
+    All reports of one run join the same per-subscriber tag table, so a job
+    that builds several reports aggregates the memberships once (Spark reuses
+    the identical exchange) and each report's rows are computed once.
     """
-    rows = materialize(rows)
-    subjects = rows.select(F.col(key).alias("subject_id")).distinct()
-    tags = subscriber_tags(tables, params, subjects).withColumnRenamed("subject_id", key)
+    tags = shared_tags(tables, params).withColumnRenamed("subject_id", key)
     return rows.join(tags, key, "left")
 
 
+def shared_tags(tables: Tables, params: ReportParams) -> DataFrame:
+    """The tag table of all subscribers with matching groups, one per table set."""
+    cache_key = ("subscriber_tags", params.group_patterns)
+    if cache_key not in tables.derived:
+        tables.derived[cache_key] = subscriber_tags(tables, params)
+    return tables.derived[cache_key]
+
+
 def all_subscriber_tags(tables: Tables, params: ReportParams) -> DataFrame:
     """One row per subscriber with its tags (NULL when it has none)."""
     subscribers = tables.subscribers.select("subject_id")

@@ -62,6 +62,7 @@ class Tables:
     spark: SparkSession
     root: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    derived: dict = field(default_factory=dict)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Tables":
