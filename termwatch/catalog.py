@@ -72,6 +72,8 @@ JOBS = {
     "contract_attr_conflicts": quality_jobs.contract_attr_conflicts,
     "inactive_document_subscriptions": quality_jobs.inactive_document_subscriptions,
     "equipment_row_multiplicity": quality_jobs.equipment_row_multiplicity,
+    "subscriptions_outliving_contracts": quality_jobs.subscriptions_outliving_contracts,
+    "shared_subscriber_codes": quality_jobs.shared_subscriber_codes,
     "stage_contract_docs": stage_jobs.stage_contract_docs,
     "stage_subscriptions": stage_jobs.stage_subscriptions,
     "sql_subscription_report_day_shift": sql_jobs.sql_subscription_report_day_shift,

@@ -161,3 +161,42 @@ def equipment_row_multiplicity(
         any_sub.alias("any_subscription"),
         report_rows.alias("report_rows"),
     )
+
+
+def subscriptions_outliving_contracts(
+    spark: SparkSession, tables_dir: str, as_of=None, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """Contracts due on the target day that still carry open-ended subscriptions.
+
+    Those services would go on without a contract; account managers review
+    them before the contract ends.  Open subscriptions are counted per
+    (document, customer) first, so a contract with a huge number of services
+    is combined map-side before it meets the due contracts.
+    """
+    tables, params = load_tables(spark, tables_dir), make_params(as_of, days)
+    end = F.col("end_ts")
+    due = contracts.active_contracts(tables, params).where(not_expired(end, params) & is_due(end, params)).select(
+        "doc_id", F.col("code").alias("contract_code"), F.col("remark").alias("legal_contract"), "end_ts"
+    )
+    open_subs = (
+        tables.subscriptions.where(F.col("end_ts").isNull() & F.col("doc_id").isNotNull())
+        .groupBy("doc_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_doc = open_subs.join(due.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.sum("n").alias("n_open_subscriptions"), F.count(F.lit(1)).alias("n_customers")
+    )
+    return due.join(per_doc, "doc_id").select(
+        "doc_id", "contract_code", "legal_contract", "end_ts", "n_open_subscriptions", "n_customers"
+    )
+
+
+def shared_subscriber_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account codes held by more than one subscriber (ambiguous in the reports)."""
+    subscribers = load_tables(spark, tables_dir).subscribers.where(F.col("code").isNotNull())
+    per_code = subscribers.groupBy("code").agg(
+        F.count(F.lit(1)).alias("n_subscribers"),
+        F.min("subject_id").alias("first_subject_id"),
+        F.max("subject_id").alias("last_subject_id"),
+    )
+    return per_code.where(F.col("n_subscribers") >= 2)

@@ -97,3 +97,22 @@ SELECT p.subject_id, p.object_id,
 FROM report_pairs p
 """
 )
+
+SUBSCRIPTIONS_OUTLIVING_CONTRACTS_SQL = (
+    STAGED_TABLES_SQL
+    + f"""SELECT r.doc_id, r.code AS contract_code, r.remark AS legal_contract, r.end_ts,
+       count(*) AS n_open_subscriptions, count(DISTINCT s.customer_id) AS n_customers
+FROM s_contract_docs r
+JOIN s_subscriptions s ON s.doc_id = r.doc_id AND s.end_ts IS NULL
+WHERE r.parent_doc_id IS NULL AND r.state_id = 1 AND r.end_ts > (SELECT as_of FROM params) AND {EXACT_DUE_SQL}
+GROUP BY r.doc_id, r.code, r.remark, r.end_ts
+"""
+)
+
+SHARED_SUBSCRIBER_CODES_SQL = (
+    STAGED_TABLES_SQL
+    + """SELECT code, count(*) AS n_subscribers, min(subject_id) AS first_subject_id, max(subject_id) AS last_subject_id
+FROM s_subscribers WHERE code IS NOT NULL
+GROUP BY code HAVING count(*) >= 2
+"""
+)

@@ -17,6 +17,8 @@ CASES = [
     (Q.contract_attr_conflicts, S.CONTRACT_ATTR_CONFLICTS_SQL),
     (Q.inactive_document_subscriptions, S.INACTIVE_DOCUMENT_SUBSCRIPTIONS_SQL),
     (Q.equipment_row_multiplicity, S.EQUIPMENT_ROW_MULTIPLICITY_SQL),
+    (Q.subscriptions_outliving_contracts, S.SUBSCRIPTIONS_OUTLIVING_CONTRACTS_SQL),
+    (Q.shared_subscriber_codes, S.SHARED_SUBSCRIBER_CODES_SQL),
 ]
 
 
