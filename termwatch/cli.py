@@ -15,6 +15,7 @@ import datetime as dt
 from termwatch import catalog
 from termwatch.params import DEFAULT_DAYS
 from termwatch.plans import digest_jobs
+from termwatch.plans.reports import with_display_labels
 from termwatch.session import build_session
 
 
@@ -41,12 +42,13 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--run-time", default="08:30")
     backfill.add_argument("--days", type=int, default=DEFAULT_DAYS)
 
-    job = sub.add_parser("job", help="run one catalog job and write its rows as Parquet")
+    job = sub.add_parser("job", help="run one catalog job and write its rows as Parquet to a new folder")
     job.add_argument("name", choices=sorted(catalog.JOBS))
     job.add_argument("--tables", required=True)
     job.add_argument("--out", required=True)
     job.add_argument("--as-of")
     job.add_argument("--days", type=int)
+    job.add_argument("--labels", action="store_true", help="name report columns by their display labels")
     return parser
 
 
@@ -81,7 +83,10 @@ def main(argv: list[str] | None = None) -> None:
             kwargs["as_of"] = dt.datetime.fromisoformat(args.as_of)
         if args.days is not None:
             kwargs["days"] = args.days
-        catalog.JOBS[args.name](spark, args.tables, **kwargs).write.mode("overwrite").parquet(args.out)
+        result = catalog.JOBS[args.name](spark, args.tables, **kwargs)
+        if args.labels:
+            result = with_display_labels(result)
+        result.write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

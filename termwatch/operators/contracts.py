@@ -53,10 +53,8 @@ def contract_parties(tables: Tables, params: ReportParams, contracts: DataFrame
 
 def end_date_attributes(tables: Tables, params: ReportParams) -> DataFrame:
     """(doc_id, end) from the contractual end-date attribute; code as stored."""
-    values = tables.doc_values
-    return values.where(F.col("type_code") == params.end_date_code).select(
-        "doc_id", F.col("date_value").alias("end")
-    )
+    values = tables.where_text_equals("doc_values", "type_code", [params.end_date_code])
+    return values.select("doc_id", F.col("date_value").alias("end"))
 
 
 def contract_end_attributes(tables: Tables, params: ReportParams) -> DataFrame:

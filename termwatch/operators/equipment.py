@@ -35,11 +35,9 @@ LIVE_COLUMNS = ("subject_id", "object_id", "equipment", "end_ts", "legal_name",
 
 
 def main_address_ends(tables: Tables, params: ReportParams) -> DataFrame:
-    addresses = tables.object_addresses
-    keep = (
-        (F.col("addr_type_id") == params.fact_address_type_id)
-        & (F.col("is_main") == "Y")
-        & not_expired(F.col("end_ts"), params, inclusive=True)
+    addresses = tables.where_text_equals("object_addresses", "is_main", ["Y"])
+    keep = (F.col("addr_type_id") == params.fact_address_type_id) & not_expired(
+        F.col("end_ts"), params, inclusive=True
     )
     return addresses.where(keep).select("object_id", "end_ts")
 

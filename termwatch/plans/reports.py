@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termwatch.functions.text import or_absent
 from termwatch.operators import contracts, equipment, subscriptions
 from termwatch.operators.groups import attach_tags
-from termwatch.params import ReportParams
+from termwatch.params import COLUMN_LABELS, ReportParams
 from termwatch.schemas import (
     CONTRACT_REPORT_COLUMNS,
     EQUIPMENT_REPORT_COLUMNS,
@@ -111,3 +111,12 @@ REPORTS = {
     "subscription": subscription_report,
     "equipment_attr": equipment_attr_report,
 }
+
+
+def with_display_labels(report: DataFrame) -> DataFrame:
+    """The report with its columns renamed to their display labels, in order.
+
+    Labels such as ``Юр.лицо`` contain a dot, so later references need
+    backticks.  Columns without a label (ids, positions) are dropped.
+    """
+    return report.select(*[F.col(c).alias(COLUMN_LABELS[c]) for c in report.columns if c in COLUMN_LABELS])

@@ -101,7 +101,10 @@ def read_tables(
 def extract_to_parquet(
     spark: SparkSession, url: str, properties: dict[str, str], out_dir: str, num_partitions: int = 64
 ) -> None:
-    """Copy every source view into ``<out_dir>/<table>.parquet`` for later runs."""
+    """Copy every source view into ``<out_dir>/<table>.parquet`` for later runs.
+
+    ``out_dir`` must not hold those extracts yet; nothing is overwritten.
+    """
     tables = read_tables(spark, url, properties, num_partitions)
     for name, df in tables.frames.items():
-        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+        df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")

@@ -85,6 +85,22 @@ class Tables:
             self.frames[name] = read_extract(self.spark, self.path(name), name)
         return self.frames[name]
 
+    def where_text_equals(self, name: str, column: str, values: list[str]) -> DataFrame:
+        """Rows of ``name`` whose text ``column`` is one of ``values``.
+
+        For non-empty values the test reads the same on the raw extract, so it
+        is applied before staging, where Parquet can use it to skip data.
+        """
+        if any(v == "" for v in values):
+            raise ValueError("empty text reads as NULL; test it with isNull()")
+        if self.root is None:
+            return self.table(name).where(F.col(column).isin(values))
+        key = ("raw", name)
+        if key not in self.derived:
+            self.derived[key] = self.spark.read.parquet(self.path(name))
+        raw = self.derived[key]
+        return stage(raw.where(raw[column].isin(values)), SCHEMAS[name], name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)

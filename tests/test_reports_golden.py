@@ -56,3 +56,11 @@ def test_addendum_rows_can_show_the_subscriber_code(spark, tables):
     rows = reports.contract_report(tables, PARAMS, addendum_code="subscriber").collect()
     codes = sorted(r["subscriber_code"] for r in rows)
     assert codes == ["U1", "U1", "U2", "U2", "U3"]
+
+
+def test_display_labels_rename_in_order_and_drop_ids(spark, tables):
+    labelled = reports.with_display_labels(reports.equipment_address_report(tables, PARAMS, keep_keys=True))
+    assert labelled.columns == [
+        "Юр.лицо", "Абонент", "Договр", "Юр.договор", "Оборудование", "Дата окончания", "Группа", "E-mail",
+    ]
+    assert labelled.select("`Юр.лицо`").count() == 7
