@@ -64,6 +64,7 @@ JOBS = {
     "approx_distinct_due_subscribers": analytics_jobs.approx_distinct_due_subscribers,
     "subscriber_expiry_summary": analytics_jobs.subscriber_expiry_summary,
     "group_expiry_workload": analytics_jobs.group_expiry_workload,
+    "group_expiry_calendar": analytics_jobs.group_expiry_calendar,
     "recipient_workload": analytics_jobs.recipient_workload,
     "duplicate_row_counts": quality_jobs.duplicate_row_counts,
     "unresolved_references": quality_jobs.unresolved_references,

@@ -137,6 +137,35 @@ def group_expiry_workload(spark: SparkSession, tables_dir: str, as_of=None, days
     ).select("group_id", "section", "email", "n_rows", "n_subscribers")
 
 
+def group_expiry_calendar(
+    spark: SparkSession, tables_dir: str, as_of=None, horizon: int = DEFAULT_HORIZON
+) -> DataFrame:
+    """Per notification group, section and coming day: due rows and subscribers.
+
+    One schedule for the account managers behind each group address.  The
+    forecast rows are already reduced to one row per section, subscriber and
+    day, so each membership meets a handful of pre-counted rows, and a group
+    with many members is summed with map-side partial aggregation.
+    """
+    tables, params = load_tables(spark, tables_dir), make_params(as_of, DEFAULT_DAYS)
+    rows = forecast_rows(tables, params, horizon)
+    groups = matching_groups(tables, params).select("group_id", "email")
+    memberships = tables.group_members.select("subject_id", "group_id").distinct().join(groups, "group_id")
+    per_group = rows.join(memberships, "subject_id").groupBy("group_id", "email", "section", "days_ahead").agg(
+        F.sum("n_rows").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_subscribers"),
+    )
+    return per_group.select(
+        "group_id",
+        "email",
+        "section",
+        "days_ahead",
+        F.date_add(date_lit(params.run_date), F.col("days_ahead")).alias("due_date"),
+        "n_rows",
+        "n_subscribers",
+    )
+
+
 def recipient_workload(spark: SparkSession, tables_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
     """Per single address and section: rows it would receive under per-address routing."""
     tables, params = load_tables(spark, tables_dir), make_params(as_of, days)

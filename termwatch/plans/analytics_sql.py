@@ -84,3 +84,19 @@ SELECT section, recipient, count(*) AS n_rows, count(DISTINCT subject_id) AS n_s
 FROM routed GROUP BY section, recipient
 """
 )
+
+GROUP_EXPIRY_CALENDAR_SQL = (
+    STAGED_TABLES_SQL
+    + _CANDIDATES
+    + f""", member_of AS (SELECT DISTINCT subject_id, group_id FROM s_group_members)
+SELECT g.group_id, d.code AS email, u.section, u.days_ahead,
+       CAST((SELECT as_of FROM params) AS DATE) + u.days_ahead AS due_date,
+       count(*) AS n_rows, count(DISTINCT u.subject_id) AS n_subscribers
+FROM (SELECT section, subject_id, {_DAYS_AHEAD} AS days_ahead FROM union_rows) u
+JOIN member_of m ON m.subject_id = u.subject_id
+JOIN matching g ON g.group_id = m.group_id
+LEFT JOIN s_subject_directory d ON d.subject_id = g.group_id
+WHERE u.days_ahead BETWEEN 0 AND (SELECT horizon FROM params)
+GROUP BY g.group_id, d.code, u.section, u.days_ahead
+"""
+)

@@ -13,6 +13,7 @@ CASES = [
     (A.expiry_forecast_by_day, S.EXPIRY_FORECAST_BY_DAY_SQL),
     (A.subscriber_expiry_summary, S.SUBSCRIBER_EXPIRY_SUMMARY_SQL),
     (A.group_expiry_workload, S.GROUP_EXPIRY_WORKLOAD_SQL),
+    (A.group_expiry_calendar, S.GROUP_EXPIRY_CALENDAR_SQL),
     (A.recipient_workload, S.RECIPIENT_WORKLOAD_SQL),
 ]
 
