@@ -50,3 +50,16 @@ def test_forecast_day_matches_the_exact_report(spark, data_root):
         assert forecast.get((1, days), 0) == report_jobs.equipment_address_expiry_report(
             spark, folder, days=days
         ).count()
+
+
+def test_group_calendar_day_matches_the_workload_of_that_day(spark, data_root):
+    folder = f"{data_root}/odd"
+    fields = ("group_id", "email", "section", "n_rows", "n_subscribers")
+    calendar = A.group_expiry_calendar(spark, folder).collect()
+    for days in (0, 1, 120):
+        on_day = sorted(tuple(r[f] for f in fields) for r in calendar if r["days_ahead"] == days)
+        workload = sorted(
+            tuple(r[f] for f in fields) for r in A.group_expiry_workload(spark, folder, days=days).collect()
+        )
+        assert on_day == workload, days
+        assert on_day or days != 120
