@@ -45,7 +45,10 @@ def forecast_rows(tables: Tables, params: ReportParams, horizon: int) -> DataFra
         )
 
     def weighted(ends: DataFrame, section: int) -> DataFrame:
-        live = equipment.live_rows(tables, ends, with_names=False)
+        # Only objects with an end inside the horizon can add rows; all their
+        # ends are kept, so each pair's weight still counts every live row.
+        in_horizon = ends.where(within_horizon(F.col("end_ts"))).select("object_id").distinct()
+        live = equipment.live_rows(tables, ends.join(in_horizon, "object_id", "left_semi"), with_names=False)
         weights = equipment.pair_weights(tables, live)
         per_day = (
             live.where(within_horizon(F.col("end_ts")))
