@@ -135,7 +135,11 @@ def equipment_row_multiplicity(
 ) -> DataFrame:
     """Why address-based equipment rows repeat: live rows and subscriptions per pair."""
     tables, params = load_tables(spark, tables_dir), make_params(as_of, days)
-    live = equipment.live_rows(tables, equipment.main_address_ends(tables, params), with_names=False)
+    ends = equipment.main_address_ends(tables, params)
+    # Pairs without a due row are dropped, so only objects with a due end are
+    # joined and counted; all ends of those objects are kept for live_rows.
+    due_objects = ends.where(is_due(F.col("end_ts"), params)).select("object_id").distinct()
+    live = equipment.live_rows(tables, ends.join(due_objects, "object_id", "left_semi"), with_names=False)
     due = is_due(F.col("end_ts"), params)
     counts = live.groupBy(*equipment.PAIR).agg(
         F.count(F.lit(1)).alias("live_rows"), F.count(F.when(due, F.lit(1))).alias("due_rows")
