@@ -2,7 +2,8 @@
 
 ``subscription_alerts``: subscription rows arrive as a stream of files; each
 qualifying row is joined with the static subscriber, document and tag
-tables and appended to a Parquet sink.  The filter and the stream-static
+tables (the tag aggregate is materialized once when the stream starts) and
+appended to a Parquet sink.  The filter and the stream-static
 joins are stateless, so a row's alert does not depend on arrival order or
 lateness, and no watermark ever drops a late row.  The file sink and the
 checkpoint give exactly-once output across a stop and restart.
@@ -25,7 +26,7 @@ from termwatch.operators.groups import subscriber_tags
 from termwatch.params import DEFAULT_DAYS, ReportParams, make_params
 from termwatch.plans import reports
 from termwatch.schemas import SCHEMAS, SUBSCRIPTION_REPORT_COLUMNS
-from termwatch.session import scratch_folder
+from termwatch.session import materialize, scratch_folder
 from termwatch.sources.staging import Tables, load_tables, stage
 
 STREAM_COLUMNS = ("subscription_id",) + SUBSCRIPTION_REPORT_COLUMNS + ("changed_ts",)
@@ -49,7 +50,9 @@ def subscription_alert_rows(changes: DataFrame, tables: Tables, params: ReportPa
         F.col("parent_subscription_id").isNull() & not_expired(end, params) & is_due(end, params)
     ).select("subscription_id", "customer_id", "doc_id", "object_label", "service", "end_ts", "changed_ts")
     rows = due.join(subscriptions.customers(tables), "customer_id").join(subscriptions.documents(tables), "doc_id")
-    tags = subscriber_tags(tables, params).withColumnRenamed("subject_id", "customer_id")
+    # The static tables do not change while the stream runs, so the tag
+    # aggregate is written once at start instead of recomputed every batch.
+    tags = materialize(subscriber_tags(tables, params)).withColumnRenamed("subject_id", "customer_id")
     rows = rows.join(tags, "customer_id", "left").withColumnRenamed("object_label", "equipment")
     return rows.select(*STREAM_COLUMNS)
 
