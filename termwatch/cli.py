@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
+from collections.abc import Callable
 
 from termwatch import catalog
 from termwatch.params import DEFAULT_DAYS
@@ -41,6 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--to", dest="to_date", required=True)
     backfill.add_argument("--run-time", default="08:30")
     backfill.add_argument("--days", type=int, default=DEFAULT_DAYS)
+    backfill.add_argument("--sender", default=digest_jobs.DEFAULT_SENDER)
+    backfill.add_argument("--recipient", default=digest_jobs.DEFAULT_RECIPIENT)
+    backfill.add_argument("--subject", default=digest_jobs.DEFAULT_SUBJECT)
 
     job = sub.add_parser("job", help="run one catalog job and write its rows as Parquet to a new folder")
     job.add_argument("name", choices=sorted(catalog.JOBS))
@@ -52,6 +57,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def job_arguments(job: Callable, as_of: str | None, days: int | None) -> dict:
+    """``as_of`` (by default now) and the look-ahead, under the names that the job gives them."""
+    known = inspect.signature(job).parameters
+    arguments = {}
+    if "as_of" in known:
+        arguments["as_of"] = dt.datetime.fromisoformat(as_of) if as_of else dt.datetime.now().replace(microsecond=0)
+    if days is not None:
+        name = next((n for n in ("days", "day_shift", "horizon") if n in known), None)
+        if name is None:
+            raise SystemExit("this job has no look-ahead")
+        arguments[name] = days
+    return arguments
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session()
@@ -75,15 +94,14 @@ def main(argv: list[str] | None = None) -> None:
             to_date=dt.date.fromisoformat(args.to_date),
             run_time=dt.time.fromisoformat(args.run_time),
             days=args.days,
+            sender=args.sender,
+            recipient=args.recipient,
+            subject=args.subject,
             outbox_path=args.outbox,
         )
     else:
-        kwargs = {}
-        if args.as_of:
-            kwargs["as_of"] = dt.datetime.fromisoformat(args.as_of)
-        if args.days is not None:
-            kwargs["days"] = args.days
-        result = catalog.JOBS[args.name](spark, args.tables, **kwargs)
+        job = catalog.JOBS[args.name]
+        result = job(spark, args.tables, **job_arguments(job, args.as_of, args.days))
         if args.labels:
             result = with_display_labels(result)
         result.write.mode("errorifexists").parquet(args.out)

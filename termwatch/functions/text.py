@@ -13,9 +13,6 @@ __all__ = ["empty_as_null", "or_absent", "html_escape", "html_cell_text", "split
 # ("&" first, so that the entities of the others stay intact).
 HTML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"))
 
-# Display format of timestamps in digests.
-TIMESTAMP_DISPLAY_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 # Separator of addresses inside a list of e-mails.
 ADDRESS_SEPARATOR = ", "
 
@@ -34,7 +31,8 @@ def html_escape(column: Column) -> Column:
 
 def html_cell_text(column: Column, is_timestamp: bool = False) -> Column:
     """Escaped display text of one cell; NULL becomes an empty cell."""
-    text = F.date_format(column, TIMESTAMP_DISPLAY_FORMAT) if is_timestamp else column.cast("string")
+    # The text of a zone-free timestamp is the same in every session; its first 19 characters end at the second.
+    text = F.substring(column.cast("string"), 1, 19) if is_timestamp else column.cast("string")
     return F.coalesce(html_escape(text), F.lit(""))
 
 

@@ -36,7 +36,7 @@ REFERENCE_CHECKS = (
 def duplicate_counts(tables: Tables) -> DataFrame:
     parts = []
     for name in TABLE_NAMES:
-        df = tables.table(name)
+        df = tables.raw(name)
         groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
         parts.append(
             groups.agg(
@@ -49,7 +49,7 @@ def duplicate_counts(tables: Tables) -> DataFrame:
 
 
 def duplicate_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per extract: rows, distinct whole rows and exact repeats."""
+    """Per extract: rows, distinct whole rows and exact repeats, text compared as stored."""
     return duplicate_counts(load_tables(spark, tables_dir))
 
 

@@ -1,6 +1,7 @@
 """Reports run as Spark SQL text with bound parameters.
 
-The tables are registered as temporary views under their own names, and the
+The tables are registered as temporary views under their own names, with the
+notification groups of each subscriber as ``subscriber_tags``, and the
 parameters are bound by name (never spliced into the text), so the same
 text serves every run.
 """
@@ -11,6 +12,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termwatch.operators.groups import subscriber_tags
 from termwatch.params import DEFAULT_DAYS, make_params
 from termwatch.schemas import TABLE_NAMES
 from termwatch.sources.staging import load_tables
@@ -24,6 +26,7 @@ def register_tables(spark: SparkSession, tables_dir: str) -> None:
     tables = load_tables(spark, tables_dir)
     for name in TABLE_NAMES:
         tables.table(name).createOrReplaceTempView(name)
+    subscriber_tags(tables, make_params()).createOrReplaceTempView("subscriber_tags")
 
 
 def run_subscription_report_sql(spark: SparkSession, as_of, day_shift: int) -> DataFrame:

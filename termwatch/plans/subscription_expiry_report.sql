@@ -1,36 +1,22 @@
--- Top-level subscriptions ending exactly :day_shift days after :as_of, with
--- their customer, document, equipment label, service and notification groups.
--- Spark SQL over the staged tables registered under their own names.
--- Parameters are bound by name: :as_of (timestamp text), :day_shift (INT).
-WITH subs AS (
-    SELECT sub.customer_id, jr.legal_name, jr.code AS subscriber_code, doc.code AS contract_code,
-           doc.remark AS legal_contract, sub.object_label AS equipment, sub.service, sub.end_ts
-    FROM subscriptions sub
-    JOIN subscribers jr ON sub.customer_id = jr.subject_id
-    JOIN contract_docs doc ON sub.doc_id = doc.doc_id
-    WHERE sub.parent_subscription_id IS NULL
-      AND sub.end_ts > CAST(:as_of AS TIMESTAMP_NTZ)
-      AND sub.end_ts >= CAST(date_add(CAST(CAST(:as_of AS TIMESTAMP_NTZ) AS DATE), :day_shift) AS TIMESTAMP_NTZ)
-                        - INTERVAL 1 SECOND
-      AND sub.end_ts < CAST(date_add(CAST(CAST(:as_of AS TIMESTAMP_NTZ) AS DATE), :day_shift + 1) AS TIMESTAMP_NTZ)
-                       - INTERVAL 1 SECOND
-),
-subjects AS (SELECT DISTINCT customer_id FROM subs),
-matching AS (
-    SELECT group_id FROM subject_groups
-    WHERE name LIKE 'АО_%' OR name LIKE 'КМ_%' OR name LIKE 'УРП_%'
-),
-tags AS (
-    SELECT m.subject_id,
-           listagg(d.name, ', ') WITHIN GROUP (ORDER BY d.name DESC) AS group_names,
-           listagg(d.code, ', ') WITHIN GROUP (ORDER BY d.code DESC) AS emails
-    FROM group_members m
-    LEFT SEMI JOIN subjects s ON s.customer_id = m.subject_id
-    JOIN matching g ON g.group_id = m.group_id
-    LEFT JOIN subject_directory d ON d.subject_id = m.group_id
-    GROUP BY m.subject_id
+-- Top-level subscriptions that end on the day :day_shift days after :as_of.
+-- subscriber_tags holds the notification groups and addresses of each subscriber.
+WITH ending AS (
+  SELECT customer_id, doc_id, object_label AS equipment, service, end_ts
+  FROM subscriptions
+  WHERE parent_subscription_id IS NULL
+    AND end_ts > CAST(:as_of AS TIMESTAMP_NTZ)
+    AND CAST(end_ts + INTERVAL 1 SECOND AS DATE) = DATE_ADD(CAST(:as_of AS DATE), :day_shift)
 )
-SELECT d.legal_name, d.subscriber_code, d.contract_code, d.legal_contract, d.equipment, d.service, d.end_ts,
-       t.group_names, t.emails
-FROM subs d
-LEFT JOIN tags t ON t.subject_id = d.customer_id
+SELECT customer.legal_name,
+       customer.code AS subscriber_code,
+       document.code AS contract_code,
+       document.remark AS legal_contract,
+       equipment,
+       service,
+       ending.end_ts,
+       group_names,
+       emails
+FROM ending
+INNER JOIN subscribers AS customer ON customer.subject_id = ending.customer_id
+INNER JOIN contract_docs AS document ON document.doc_id = ending.doc_id
+LEFT JOIN subscriber_tags AS tags ON tags.subject_id = ending.customer_id

@@ -85,6 +85,15 @@ class Tables:
             self.frames[name] = read_extract(self.spark, self.path(name), name)
         return self.frames[name]
 
+    def raw(self, name: str) -> DataFrame:
+        """The extract before staging, where '' and NULL still differ, or the staged table if there is no folder."""
+        if self.root is None:
+            return self.table(name)
+        key = ("raw", name)
+        if key not in self.derived:
+            self.derived[key] = self.spark.read.parquet(self.path(name))
+        return self.derived[key]
+
     def where_text_equals(self, name: str, column: str, values: list[str]) -> DataFrame:
         """Rows of ``name`` whose text ``column`` is one of ``values``.
 
@@ -95,10 +104,7 @@ class Tables:
             raise ValueError("empty text reads as NULL; test it with isNull()")
         if self.root is None:
             return self.table(name).where(F.col(column).isin(values))
-        key = ("raw", name)
-        if key not in self.derived:
-            self.derived[key] = self.spark.read.parquet(self.path(name))
-        raw = self.derived[key]
+        raw = self.raw(name)
         return stage(raw.where(raw[column].isin(values)), SCHEMAS[name], name)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -110,26 +116,6 @@ class Tables:
         return {name: self.table(name) for name in TABLE_NAMES}
 
 
-_OPENED: dict[tuple[int, str], Tables] = {}
-
-
-def load_tables(spark: SparkSession, tables_dir: str, reuse: bool = True) -> Tables:
-    """The staged tables of ``tables_dir``.
-
-    Jobs of one session share the staged frames of a folder, so the file
-    listing and footer reads happen once per session rather than once per
-    job.  Call :func:`forget_tables` after replacing extracts in place while
-    the session lives, or pass ``reuse=False``.
-    """
-    if not reuse:
-        return Tables.from_folder(spark, tables_dir)
-    key = (id(spark), tables_dir.rstrip("/"))
-    tables = _OPENED.get(key)
-    if tables is None or tables.spark is not spark:
-        tables = _OPENED[key] = Tables.from_folder(spark, tables_dir)
-    return tables
-
-
-def forget_tables() -> None:
-    """Drop the shared staged frames; the next job reads the folders afresh."""
-    _OPENED.clear()
+def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
+    """The staged tables of ``tables_dir``, listed afresh, so that each job sees all files there are."""
+    return Tables.from_folder(spark, tables_dir)

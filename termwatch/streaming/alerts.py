@@ -35,13 +35,14 @@ STREAM_COLUMNS = ("subscription_id",) + SUBSCRIPTION_REPORT_COLUMNS + ("changed_
 def read_changes(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the extract files of ``table`` in ``folder``, staged.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up in
-    the order they appear; each micro-batch reads the new ones.
+    The table is ``<table>.parquet``, a file or a folder of part files, with
+    any later ``<table>-*.parquet``.  Files are picked up in the order they
+    appear; each micro-batch reads the new ones.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return stage(reader.parquet(folder), SCHEMAS[table], table)
+    return stage(reader.parquet(f"{folder.rstrip('/')}/{table}{{,-*}}.parquet"), SCHEMAS[table], table)
 
 
 def subscription_alert_rows(changes: DataFrame, tables: Tables, params: ReportParams) -> DataFrame:

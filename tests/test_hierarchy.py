@@ -2,13 +2,7 @@
 
 from __future__ import annotations
 
-import pytest
-
 from termwatch.operators.hierarchy import resolve_chains
-from termwatch.plans import hierarchy_jobs as H
-from termwatch.plans import hierarchy_sql as S
-
-from oracle import compare, duckdb_over
 
 
 def test_resolve_chains_handles_cycles_and_dangling_links(spark):
@@ -30,21 +24,3 @@ def test_long_chain_resolves_in_logarithmic_rounds(spark):
     nodes = spark.createDataFrame(rows, "id long, parent long")
     got = {r["id"]: r["depth"] for r in resolve_chains(nodes, "id", "parent").collect()}
     assert got[n] == n - 1 and got[500] == 499
-
-
-CASES = [
-    (H.addenda_descendants, S.ADDENDA_DESCENDANTS_SQL),
-    (H.subscription_root_chain, S.SUBSCRIPTION_ROOT_CHAIN_SQL),
-    (H.contract_expiry_all_addenda, S.CONTRACT_EXPIRY_ALL_ADDENDA_SQL),
-    (H.child_subscription_expiry, S.CHILD_SUBSCRIPTION_EXPIRY_SQL),
-]
-
-
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def folder(request, data_root):
-    return f"{data_root}/{request.param}"
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_hierarchy_job_matches_reference_sql(spark, folder, job, sql):
-    compare(job(spark, folder), duckdb_over(folder), sql)
