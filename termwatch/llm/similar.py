@@ -3,9 +3,9 @@
 Documents with equal sets are one node.  Nodes that agree in a band of
 min-hashes are similar with high probability; each is compared with the one
 it meets most often, and the links found make groups of similar documents.
-The matrix holds, for each group, the union of its members' tokens as a bit
-map.  It bounds how many tokens a document can share with any member, so that
-only groups that may hold a partner are opened and compared exactly.
+The matrix holds, for each group, the union of its members' rare tokens.  It
+bounds how many tokens a document can share with any member, so that only
+groups that may hold a partner are opened and compared exactly.
 
 Every link is checked on the whole sets.  Two nodes at the threshold of 0.75
 meet in no band with a probability of 3e-8, more similar ones with less.
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +30,6 @@ from termwatch.llm.tables import stored
 PERCENT = 75
 BANDS, BAND_HASHES = 64, 5
 _SEEDS = mixed(np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
-#: Bits of a token union, in 64-bit words.
-BITMAP_WORDS = 32
 
 
 def band_keys(tokens: np.ndarray) -> np.ndarray:
@@ -49,22 +47,16 @@ def band_keys(tokens: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def bitmap(tokens: np.ndarray) -> np.ndarray:
-    bits = np.zeros(BITMAP_WORDS * 64, dtype=np.uint8)
-    bits[tokens >> np.uint64(64 - (BITMAP_WORDS * 64).bit_length() + 1)] = 1
-    return np.packbits(bits).view(np.int64)
-
-
 def _signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for doc, text in zip(frame["doc_id"], frame["text"]):
             tokens = shingle_set(text)
             if len(tokens):
-                rows.append((doc, xxhash.xxh3_128_digest(tokens.tobytes()), len(tokens), band_keys(tokens), bitmap(tokens)))
+                rows.append((doc, xxhash.xxh3_128_digest(tokens.tobytes()), len(tokens), band_keys(tokens)))
             else:
-                rows.append((doc, None, 0, None, None))
-        yield pd.DataFrame(rows, columns=["doc_id", "node", "n_shingles", "bands", "bits"])
+                rows.append((doc, None, 0, None))
+        yield pd.DataFrame(rows, columns=["doc_id", "node", "n_shingles", "bands"])
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -72,23 +64,71 @@ def _tokens(text: pd.Series) -> pd.Series:
     return pd.Series([shingle_set(t).view(np.int64) for t in text], dtype=object)
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs of nodes (``a``, ``b``) whose sets are similar enough, checked on all their shingles."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    chosen = wanted.join(signed, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+def _shingle_sets(nodes: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
+    """``node`` and its ``tokens``, read again from one document of each node."""
+    chosen = nodes.join(signed, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("node", _tokens("text").alias("tokens"))
-    sets = stored(texts.dropDuplicates(["node"]), "shingle-sets")
+    return stored(texts.dropDuplicates(["node"]), "shingle-sets")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of nodes (``a``, ``b``) whose sets are similar enough, checked on all their shingles."""
     both = pairs.join(sets.toDF("a", "tokens_a"), "a").join(sets.toDF("b", "tokens_b"), "b")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     either = F.size("tokens_a") + F.size("tokens_b") - common
-    return both.where(common * 100 >= either * PERCENT).select("a", "b")
+    return both.where(common * 100 >= either * PERCENT).select("a", "b").checkpoint()
 
 
-def _outside(bits: Column, union: Column) -> Column:
-    """How many bits of a set no member of a group has: at least as many of its tokens are missing there."""
-    return F.aggregate(
-        F.zip_with(bits, union, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, x: n + x
-    )
+def _rare_tokens(sets: DataFrame) -> DataFrame:
+    """The tokens at which a node can first meet a similar one, if all sets are ordered from rare to common.
+
+    ``rest`` counts the node's tokens from this one on.  Two sets have no more
+    in common than the smaller rest at the first token that both hold.
+    """
+    tokens = sets.select("node", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").checkpoint()
+    from_common = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("token"))
+    ordered = tokens.join(shared, "token").withColumn("rest", F.row_number().over(from_common))
+    return ordered.where(F.col("rest") * 100 >= F.col("n") * PERCENT).select("token", "node", "n", "rest").checkpoint()
+
+
+def _can_link(common: Column, n_a: Column, n_b: Column) -> Column:
+    """Whether sets of these sizes are similar enough with so many tokens in common."""
+    return common * (100 + PERCENT) >= (n_a + n_b) * PERCENT
+
+
+def _with_token_holders(rare: DataFrame) -> DataFrame:
+    """Pairs of each node and two holders of each of its rare tokens, the smallest and a random one.
+
+    There are no more than two pairs for each row, however many nodes share a token.
+    """
+    other = F.struct("n", "node")
+    drawn = F.min_by(other, F.xxhash64("token", "node"))
+    holders = rare.groupBy("token").agg(F.array(F.min(other), drawn).alias("holders")).checkpoint()
+    met = rare.join(holders, "token").select("node", "n", "rest", F.explode("holders").alias("other"))
+    fits = (F.col("node") != F.col("other.node")) & _can_link(F.col("rest"), F.col("n"), F.col("other.n"))
+    return met.where(fits).select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct()
+
+
+def _with_open_groups(rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of each node and the members of other groups that may be similar to it.
+
+    A row of the matrix is a token of a group's union, with the size of the
+    smallest member that holds it.  A node shares at most its rest at that
+    token with the group; groups where this is too little are not opened.
+    """
+    placed = rare.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    met = placed.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("token")
+    placed = placed.join(met.checkpoint(), "token").checkpoint()
+    # The smaller set of a pair meets the larger one at a token that is rare in both, and rarer still in the smaller.
+    offered = placed.where(_can_link(F.col("rest"), F.col("n"), F.col("n")))
+    matrix = offered.groupBy("token", "group").agg(F.min("n").alias("least")).checkpoint()
+    asked = placed.toDF("token", "a", "n_a", "rest_a", "group_a")
+    fits = (F.col("group_a") != F.col("group")) & (F.col("least") <= F.col("n_a"))
+    qualifying = asked.join(matrix, "token").where(fits & _can_link(F.col("rest_a"), F.col("n_a"), F.col("least")))
+    opened = qualifying.join(offered.toDF("token", "b", "n_b", "rest_b", "group"), ["token", "group"])
+    similar = (F.col("n_b") <= F.col("n_a")) & _can_link(F.least("rest_a", "rest_b"), F.col("n_a"), F.col("n_b"))
+    return opened.where(similar).select("a", "b").distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -102,44 +142,32 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(
         docs.select("doc_id", "text").mapInPandas(
-            _signatures, f"doc_id {id_type}, node binary, n_shingles bigint, bands array<bigint>, bits array<bigint>"
+            _signatures, f"doc_id {id_type}, node binary, n_shingles bigint, bands array<bigint>"
         ),
         "signatures",
     )
-    nodes = signed.where("node is not null").groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits")
-    )
+    nodes = signed.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
     banded = nodes.select("node", F.explode("bands").alias("band"))
     # Bands that a single node has are gone before anything is joined.
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     met = stored(banded.join(shared.select("band", "first"), "band"), "shared-bands")
     often = met.where("node <> first").groupBy("node", "first").count()
     nearest = often.groupBy("node").agg(F.max(F.struct("count", "first"))["first"].alias("b"))
-    links = _linked(nearest.select(F.col("node").alias("a"), "b"), docs, signed).checkpoint()
-
+    pairs = nearest.select(F.col("node").alias("a"), "b").checkpoint()
+    sets = _shingle_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), docs, signed)
+    links = _linked(pairs, sets)
     groups = connected_components(links)
+
+    # Only nodes of bands where two groups still meet can add links between groups.
     grouped = met.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group")).checkpoint()
-    # Only bands where two groups still meet can add links between groups.
     open_bands = grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("band")
-    left = grouped.join(open_bands, "band").checkpoint()
-    asked = left.select("band", F.col("node").alias("a"), F.col("group").alias("group_a"))
-    offered = left.select("band", "group").distinct()
-    candidates = asked.join(offered, "band").where("group_a < group").select("a", "group").distinct()
-    members = left.select("node", "group").distinct().join(nodes.select("node", "bits"), "node")
-    unions = members.groupBy("group").agg(*[F.bit_or(F.col("bits")[i]).alias(f"w{i}") for i in range(BITMAP_WORDS)])
-    matrix = unions.select("group", F.array(*[f"w{i}" for i in range(BITMAP_WORDS)]).alias("union"))
-    bounded = candidates.join(nodes.select(F.col("node").alias("a"), "n", "bits"), "a").join(matrix, "group")
-    qualifying = bounded.where((F.col("n") - _outside(F.col("bits"), F.col("union"))) * 100 >= F.col("n") * PERCENT)
-    opened = (
-        qualifying.select("a", "group")
-        .join(asked, "a")
-        .join(left.select("band", "group", F.col("node").alias("b")), ["band", "group"])
-        .select("a", "b")
-        .distinct()
-        .checkpoint()
-    )
-    more = _linked(opened, docs, signed)
-    components = connected_components(links.unionByName(more))
+    left = grouped.join(open_bands, "band").select("node").distinct()
+    rare = _rare_tokens(sets.join(left, "node", "left_semi"))
+
+    # A few partners for each node join most groups before any group is opened.
+    links = links.unionByName(_linked(_with_token_holders(rare), sets))
+    opened = _with_open_groups(rare, connected_components(links))
+    components = connected_components(links.unionByName(_linked(opened, sets)))
 
     placed = signed.join(components, "node", "left").select("doc_id", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
