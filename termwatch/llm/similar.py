@@ -98,13 +98,16 @@ def _can_link(common: Column, n_a: Column, n_b: Column) -> Column:
 
 
 def _with_token_holders(rare: DataFrame) -> DataFrame:
-    """Pairs of each node and two holders of each of its rare tokens, the smallest and a random one.
+    """Pairs of each node and two holders of each of its rare tokens, a central one and a random one.
 
+    The central one has the smallest share of tokens rarer than this: a
+    passage on its own among texts that quote it, an original among its edits.
     There are no more than two pairs for each row, however many nodes share a token.
     """
     other = F.struct("n", "node")
+    central = F.max_by(other, F.struct(F.col("rest") / F.col("n"), "node"))
     drawn = F.min_by(other, F.xxhash64("token", "node"))
-    holders = rare.groupBy("token").agg(F.array(F.min(other), drawn).alias("holders")).checkpoint()
+    holders = rare.groupBy("token").agg(F.array(central, drawn).alias("holders")).checkpoint()
     met = rare.join(holders, "token").select("node", "n", "rest", F.explode("holders").alias("other"))
     fits = (F.col("node") != F.col("other.node")) & _can_link(F.col("rest"), F.col("n"), F.col("other.n"))
     return met.where(fits).select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct()
