@@ -57,14 +57,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences of power-of-two lengths, with a checksum of each piece."""
-    return pack(read_table(spark, folder, "documents"))
+    return pack(read_table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def pack(docs: DataFrame) -> DataFrame:
+    """The documents as token sequences of power-of-two lengths, with the ``ids`` of each piece."""
     tokenizer = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
-    return packing.pack_documents(docs, tokenizer, END_OF_DOCUMENT).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return packing.pack_documents(docs, tokenizer, END_OF_DOCUMENT)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
