@@ -15,6 +15,8 @@ from termwatch.llm.tables import read_table, stored
 
 #: Mean log-likelihood of a letter below which no learned language explains a text: a draw from some 150 letters.
 LEAST_LETTER_SCORE = -5.0
+#: Bytes of a repeated passage: 51 words have more, unless they are little but one or two very short words over and over.
+PASSAGE_BYTES = 225
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +34,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with every passage cut out that the corpus holds more than once."""
-    cut = repeats.without_repeats(docs).withColumn("text", repeats.as_text(F.col("kept")))
+    """The documents with every passage of over 50 words cut out that the corpus holds more than once."""
+    cut = repeats.without_repeats(docs, PASSAGE_BYTES).withColumn("text", repeats.as_text(F.col("kept")))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

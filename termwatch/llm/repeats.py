@@ -27,10 +27,10 @@ from xxhash import xxh3_64_intdigest
 
 from termwatch.llm.tables import as_record, stored
 
-#: Bytes of a repeat.
+#: Bytes of a repeat, if no other length is asked for.
 LENGTH = 400
-#: A window's smallest hash is a trigger; the hash covers that many bytes.
-_WINDOW, _HASHED = 160, 8
+#: Bytes that a hash covers; the smallest hash of a window is a trigger.
+_HASHED = 8
 _RUNS = "array<struct<start:int,last:int,covered:boolean,asks:boolean>>"
 
 
@@ -38,6 +38,11 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _window(length: int) -> int:
+    """Bytes of a window; the rest of a repeat's length is a phrase's core."""
+    return length * 2 // 5
+
+
 def phrases(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last start of a ``length``-byte string in each phrase, and the phrase's trigger."""
     starts = len(data) - length + 1
@@ -47,7 +52,7 @@ def phrases(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     windows = np.ndarray((size,), dtype="<u8", buffer=data, strides=(1,))
     # The hash in the upper half and the position in the lower one: the minimum also says where it is.
     ranked = ((windows * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32) << np.uint64(32)) | np.arange(size, dtype=np.uint64)
-    width = _WINDOW - _HASHED + 1
+    width = _window(length) - _HASHED + 1
     blocks = np.concatenate([ranked, np.full(-size % width, np.iinfo(np.uint64).max, dtype=np.uint64)]).reshape(-1, width)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -56,19 +61,20 @@ def phrases(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     return first, np.append(first[1:], starts) - 1, trigger[first]
 
 
-def _contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _contexts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    core = length - _window(length)
     for frame in frames:
         for part_start in range(0, len(frame), 1000):
             part = frame.iloc[part_start : part_start + 1000]
             rows, firsts, lasts, cores, wholes = [], [], [], [], []
             for row, text in zip(part["row"], part["text"]):
                 data = text.encode("utf-8", "surrogatepass")
-                first, last, trigger = phrases(data)
+                first, last, trigger = phrases(data, length)
                 rows.append(np.full(len(first), row))
                 firsts.append(first)
                 lasts.append(last)
-                cores += [xxh3_64_intdigest(data[t : t + LENGTH - _WINDOW]) for t in trigger.tolist()]
-                wholes += [xxh3_64_intdigest(data[f : l + LENGTH]) for f, l in zip(first.tolist(), last.tolist())]
+                cores += [xxh3_64_intdigest(data[t : t + core]) for t in trigger.tolist()]
+                wholes += [xxh3_64_intdigest(data[f : l + length]) for f, l in zip(first.tolist(), last.tolist())]
             if rows:
                 yield pd.DataFrame(
                     {
@@ -81,7 +87,7 @@ def _contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 )
 
 
-def _spelled_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _spelled_out(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows, at, found, wanted = [], [], [], []
         for row, record, runs in zip(frame["row"], frame["record"], frame["runs"]):
@@ -91,15 +97,15 @@ def _spelled_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     places = range(run["start"], run["last"] + 1)
                     rows += [row] * len(places)
                     at += places
-                    found += [xxh3_64_intdigest(data[p : p + LENGTH]) for p in places]
+                    found += [xxh3_64_intdigest(data[p : p + length]) for p in places]
                     wanted += [not run["covered"]] * len(places)
         yield pd.DataFrame({"row": rows, "at": at, "string": np.array(found, dtype=np.uint64).view(np.int64), "wanted": wanted})
 
 
-def removed_spans(runs, places) -> list[tuple[int, int]]:
+def removed_spans(runs, places, length: int = LENGTH) -> list[tuple[int, int]]:
     """Maximal spans (start, end) covered by repeats that start in covered runs or at single places."""
-    starts = [(r["start"], r["last"] + LENGTH) for r in (() if runs is None else runs) if r["covered"]]
-    starts += [(p, p + LENGTH) for p in (() if places is None else places)]
+    starts = [(r["start"], r["last"] + length) for r in (() if runs is None else runs) if r["covered"]]
+    starts += [(p, p + length) for p in (() if places is None else places)]
     spans: list[tuple[int, int]] = []
     for start, end in sorted(starts):
         if spans and start <= spans[-1][1]:
@@ -109,18 +115,20 @@ def removed_spans(runs, places) -> list[tuple[int, int]]:
     return spans
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``kept``, the bytes of each text that no repeat covers, and ``removed``, their spans.
 
-    A repeat is a string of 400 UTF-8 bytes that also starts anywhere else in
-    the corpus, the same text included; every copy goes.  A NULL text reads as
+    A repeat is a string of ``length`` UTF-8 bytes (20 at least) that also starts
+    anywhere else in the corpus, the same text included; every copy goes.  A NULL text reads as
     empty.  Spans have ``start`` and ``end`` in bytes of the whole text.
     Columns of ``docs`` with the new names are replaced.  The table is read
     twice and must come in the same order, as scans of files do.
     """
+    if length < 20:
+        raise ValueError("a repeat must have 20 bytes or more")
     placed = docs.select(F.monotonically_increasing_id().alias("row"), as_record(docs).alias("record"))
-    long_texts = placed.select("row", F.col("record.text").alias("text")).where(F.octet_length("text") >= LENGTH)
-    contexts = long_texts.mapInPandas(_contexts, "row bigint, start int, last int, core bigint, whole bigint")
+    long_texts = placed.select("row", F.col("record.text").alias("text")).where(F.octet_length("text") >= length)
+    contexts = long_texts.mapInPandas(lambda frames: _contexts(frames, length), "row bigint, start int, last int, core bigint, whole bigint")
     by_core, by_whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
     counted = (
         contexts.withColumn("alike", F.count("*").over(by_whole))
@@ -136,7 +144,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     dealt = placed.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row")
     asking = runs.where(F.exists("runs", lambda r: r["asks"]))
     strings = dealt.join(asking, "row").select("row", "record", "runs").mapInPandas(
-        _spelled_out, "row bigint, at int, string bigint, wanted boolean"
+        lambda frames: _spelled_out(frames, length), "row bigint, at int, string bigint, wanted boolean"
     )
     again = strings.withColumn("times", F.count("*").over(Window.partitionBy("string"))).where("times > 1 and wanted")
     places = again.groupBy("row").agg(F.collect_list("at").alias("places"))
@@ -145,7 +153,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cut(text: pd.Series, runs: pd.Series, places: pd.Series) -> pd.DataFrame:
         kept, removed = [], []
         for t, r, p in zip(text, runs, places):
-            data, spans, at, parts = (t or "").encode("utf-8", "surrogatepass"), removed_spans(r, p), 0, []
+            data, spans, at, parts = (t or "").encode("utf-8", "surrogatepass"), removed_spans(r, p, length), 0, []
             for start, end in spans:
                 parts.append(data[at:start])
                 at = end

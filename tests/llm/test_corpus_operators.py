@@ -78,22 +78,25 @@ def test_layouts_are_told_apart_by_their_fields(spark):
         chat.canonical_turns(spark.sql("select 1 as unknown"))
 
 
-def repeats_of(texts: list[str | None]) -> list[tuple[bytes, int]]:
+def repeats_of(texts: list[str | None], length: int) -> list[tuple[bytes, int]]:
     data = [(t or "").encode() for t in texts]
-    seen = Counter(d[i : i + repeats.LENGTH] for d in data for i in range(len(d) - repeats.LENGTH + 1))
+    seen = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
     result = []
     for d in data:
         gone = np.zeros(len(d) + 2, dtype=int)
-        for i in range(len(d) - repeats.LENGTH + 1):
-            if seen[d[i : i + repeats.LENGTH]] > 1:
-                gone[i + 1 : i + 1 + repeats.LENGTH] = 1
+        for i in range(len(d) - length + 1):
+            if seen[d[i : i + length]] > 1:
+                gone[i + 1 : i + 1 + length] = 1
         result.append((bytes(b for b, g in zip(d, gone[1:]) if not g), int((np.diff(gone) == 1).sum())))
     return result
 
 
 def test_repeated_passages_are_cut_exactly(docs, nothing, texts):
     found = {r.doc_id: (bytes(r.kept), len(r.removed)) for r in repeats.without_repeats(docs).collect()}
-    assert found == dict(enumerate(repeats_of(texts)))
+    assert found == dict(enumerate(repeats_of(texts, 400)))
+    for length in (225, 20):
+        found = {r.doc_id: (bytes(r.kept), len(r.removed)) for r in repeats.without_repeats(docs, length).collect()}
+        assert found == dict(enumerate(repeats_of(texts, length)))
     assert repeats.without_repeats(nothing).count() == 0
 
 
