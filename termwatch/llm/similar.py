@@ -157,7 +157,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     often = met.where("node <> first").groupBy("node", "first").count()
     nearest = often.groupBy("node").agg(F.max(F.struct("count", "first"))["first"].alias("b"))
     pairs = nearest.select(F.col("node").alias("a"), "b").checkpoint()
-    sets = _shingle_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), docs, signed)
+    sets = _shingle_sets(met.select("node").distinct(), docs, signed)
     links = _linked(pairs, sets)
     groups = connected_components(links)
 

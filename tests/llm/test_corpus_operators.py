@@ -10,9 +10,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from termwatch.llm import chat, language, packing, pages, repeats, segmentation, sharding, similar, sketches, vector_search
+from termwatch.llm.shingles import shingle_set
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 DOCS = "doc_id bigint, text string, lang string, shard string, kept string"
@@ -200,6 +202,23 @@ def test_near_copies_share_the_smallest_id(docs, nothing, texts):
     assert similar.similar_documents(nothing).count() == 0
 
 
+def test_a_copy_that_no_other_chooses_is_still_linked(spark):
+    """A text and two excerpts, each like the text and unlike the other, in many triples of every order of nodes."""
+    n, ids = 60, itertools.count()
+    rows, expected, orders = [], {}, set()
+    for seed in range(n):
+        tokens = words(1000 + seed, 404).split()
+        texts = [" ".join(tokens), " ".join(tokens[:304]), " ".join(tokens[100:])]
+        triple = [next(ids) for _ in texts]
+        rows += zip(triple, texts)
+        expected |= dict.fromkeys(triple, triple[0])
+        nodes = [xxhash.xxh3_128_digest(shingle_set(t).tobytes()) for t in texts]
+        orders.add(nodes.index(max(nodes)))
+    assert orders == {0, 1, 2}
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_packed_pieces_are_the_documents_tokens(docs, nothing, texts):
     from tokenizers import Tokenizer
 
