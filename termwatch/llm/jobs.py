@@ -86,7 +86,7 @@ def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The best segmentations of every document into vocabulary pieces, with a check that they decode."""
     model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
     found = segmentation.segment_documents(read_table(spark, folder, "documents"), model, SEGMENTATIONS)
-    return found.select("doc_id", "rank", "score", "n_pieces", "ids_crc32", "decodes")
+    return found.select("doc_id", "rank", "score", "n_pieces", "ids", "ids_crc32", "decodes")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
