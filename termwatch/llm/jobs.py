@@ -69,9 +69,13 @@ def pack(docs: DataFrame) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The vectors of highest inner product for each query vector, components in 256ths rounded down."""
+    """The vectors of highest inner product for each query vector, components in 256ths rounded down.
+
+    Vectors with NULL or non-finite components take no part; rounding would turn those into numbers.
+    """
     vectors = read_table(spark, folder, "embeddings")
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    whole = F.when(vector_search.is_finite(F.col("embedding")), whole)
     found = vector_search.top_inner_products(vectors, "vec_id", whole, F.col("vec_id") % QUERY_STEP == 0, NEIGHBOURS)
     return found.withColumn("score", F.col("score").cast("long"))
 

@@ -55,6 +55,11 @@ def _blocks(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
     return dealt.groupBy(name, "dimension").agg(*arrays), count
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether all components are finite numbers."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def top_inner_products(df: DataFrame, id_column: str, vector: Column, is_query: Column, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` best other rows for each query row.
 
@@ -64,12 +69,11 @@ def top_inner_products(df: DataFrame, id_column: str, vector: Column, is_query:
     scores up to 2^53.  Every pair of a query block and a candidate block is
     one unit of work, so no task grows with the table.
     """
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (
         df.select(
             F.monotonically_increasing_id().alias("row"),
             df[id_column].alias("id"),
-            F.when(finite, vector).alias("vector"),
+            F.when(is_finite(vector), vector).alias("vector"),
             is_query.alias("asks"),
         )
         .where("id is not null and size(vector) > 0")

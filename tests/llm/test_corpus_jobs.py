@@ -18,3 +18,11 @@ def test_segmentations_come_with_their_pieces(spark, scratch):
     for row in rows:
         ids = np.frombuffer(bytes(row.ids), "<u4").tolist()
         assert len(ids) == row.n_pieces and vocabulary.decode(ids) == texts[row.doc_id]
+
+
+def test_vectors_that_are_not_finite_have_no_neighbours(spark, scratch):
+    vectors = [[1.0, 0.5], [2.0, 0.0], [float("inf"), 1.0], [float("nan"), 9.0], [None, 9.0], [-1.0, 0.25]]
+    rows = [*enumerate(vectors), (50, [float("nan"), 1.0]), (100, [float("-inf"), 1.0])]
+    spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = {tuple(r) for r in jobs.nearest_vectors(spark, scratch).collect()}
+    assert found == {(0, 1, 1, 2 * 256**2), (0, 2, 5, -(256**2) + 128 * 64)}
