@@ -8,7 +8,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.llm import language, packing, pages, repeats, segmentation, sharding, similar, vector_search
+from termwatch.llm import (
+    exact_copies,
+    language,
+    lexical_search,
+    packing,
+    pages,
+    phrases,
+    repeats,
+    segmentation,
+    sharding,
+    similar,
+    vector_search,
+)
 from termwatch.llm.tables import read_table
 
 SHARDS = 40
@@ -109,3 +121,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language of the documents."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which of its exact copies stays."""
+    return exact_copies.exact_copies(read_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best by its words, to find texts that quote it."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
