@@ -44,6 +44,7 @@ class TermCounter:
     def __init__(self, vocabulary: list[bytes]):
         # Bytes are handed over as Latin-1 text, which has one character for each.
         self.automaton = ahocorasick.Automaton()
+        self.automaton.add_word("\0", -1)  # an automaton needs a word; this one is in no folded text
         for at, term in enumerate(vocabulary):
             self.automaton.add_word(f" {term.decode('latin-1')} ", at)
         self.automaton.make_automaton()
