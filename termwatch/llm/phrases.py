@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 from termwatch.llm.shingles import mixed
 from termwatch.llm.tables import stored
 
-SHARDS = 16
+#: Few: more shards would lower the support in each, and let more phrases pass that are not frequent after all.
+SHARDS = 4
 UNDETERMINED = "und"
 #: A phrase's number holds its shard in the highest bits and a hash of language and words below.
 _ID_BITS = 60
 _ID = np.uint64((1 << _ID_BITS) - 1)
-#: Bits of the filter that marks candidates.  A fuller filter lets more phrases be counted in vain, but loses none.
-_FILTER_BITS = 1 << 27
+#: The filter that marks candidates has two bits for each among so many.  A fuller one lets more phrases be counted in
+#: vain, but loses none.
+_INDEX_BITS = 27
+_FILTER_BITS = 1 << _INDEX_BITS
 _BUCKET_BITS = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes of text taken apart at once, and phrases held before they are counted.
@@ -105,8 +108,11 @@ def phrase_hashes(words: Words, salt: np.ndarray, longest: int) -> Iterator[tupl
 
 
 def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64(_FILTER_BITS - 1)
-    return (marks[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) != 0
+    found = np.ones(len(hashes), dtype=bool)
+    for shift in (0, _INDEX_BITS):
+        at = hashes >> np.uint64(shift) & np.uint64(_FILTER_BITS - 1)
+        found &= marks[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & np.uint8(1) != 0
+    return found
 
 
 def _columns(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
@@ -151,8 +157,9 @@ def _shard() -> F.Column:
 
 def _marks(phrases: DataFrame) -> np.ndarray:
     """The filter with a bit for each of ``phrases``; its size is fixed, whatever their number."""
-    at = F.col("phrase").bitwiseAND(F.lit(_FILTER_BITS - 1)) + 1
-    buckets = phrases.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(
+    both = [F.shiftrightunsigned("phrase", shift).bitwiseAND(F.lit(_FILTER_BITS - 1)) + 1 for shift in (0, _INDEX_BITS)]
+    at = F.col("at")
+    buckets = phrases.select(F.explode(F.array(*both)).alias("at")).groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")
     )
     marks = np.zeros((_FILTER_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), dtype=np.uint8)
