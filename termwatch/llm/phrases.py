@@ -225,7 +225,9 @@ def _count(rows: DataFrame, marks: np.ndarray, longest: int) -> DataFrame:
 def frequent_phrases(docs: DataFrame, support: int, longest: int = 5) -> DataFrame:
     """``lang, phrase, uses`` of every word and phrase with ``support`` uses or more in a language.
 
-    ``docs`` has ``text`` and ``lang``; other columns are ignored.  Texts are
+    ``docs`` has ``doc_id``, ``text`` and ``lang``; other columns are ignored.
+    The id only deals documents to shards, so that copies of a text do not make
+    its phrases look frequent in one of them.  Texts are
     split at ``. , ; : ! ?`` and line ends, then into words at spaces and tabs,
     A-Z in lower case; no phrase crosses a split.  A NULL text is empty, a NULL
     language ``und``; repeated rows count each.  The row with a NULL phrase
@@ -233,7 +235,7 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 5) -> DataFra
     """
     lang = F.coalesce("lang", F.lit(UNDETERMINED))
     rows = docs.select(
-        "text", lang.alias("lang"), F.xxhash64(lang).alias("salt"), F.pmod(F.xxhash64("text"), F.lit(SHARDS)).alias("shard")
+        "text", lang.alias("lang"), F.xxhash64(lang).alias("salt"), F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).alias("shard")
     ).where(F.octet_length("text") > 0)
     counts = _count(rows, _candidates(rows, support, longest), longest)
     return stored(counts.where(F.col("phrase").isNull() | (F.col("uses") >= support)), "frequent-phrases")
