@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from termwatch.plans import (
     analytics_jobs,
+    change_jobs,
     digest_jobs,
     hierarchy_jobs,
     quality_jobs,
@@ -14,7 +15,7 @@ from termwatch.plans import (
     sql_jobs,
     stage_jobs,
 )
-from termwatch.streaming import alerts
+from termwatch.streaming import alerts, latest_state
 
 
 JOBS = {
@@ -80,4 +81,13 @@ JOBS = {
     "sql_subscription_report_day_shift": sql_jobs.sql_subscription_report_day_shift,
     "subscription_expiry_stream": alerts.subscription_expiry_stream,
     "equipment_attr_expiry_stream": alerts.equipment_attr_expiry_stream,
+    "digest_markup_parity": digest_jobs.digest_markup_parity,
+    "subscriptions_refresh": change_jobs.subscriptions_refresh,
+    "subscription_history": change_jobs.subscription_history,
+    "subscription_extract_changes": change_jobs.subscription_extract_changes,
+    "subscription_alert_corrections": change_jobs.subscription_alert_corrections,
+    "subscription_alert_outcomes": change_jobs.subscription_alert_outcomes,
+    "subscribers_without_recipient": quality_jobs.subscribers_without_recipient,
+    "services_without_contract": hierarchy_jobs.services_without_contract,
+    "subscription_latest_state_stream": latest_state.subscription_latest_state_stream,
 }

@@ -42,10 +42,22 @@ def not_expired(end: Column, params: ReportParams, inclusive: bool = False) -> C
     return end >= bound if inclusive else end > bound
 
 
+def due_date(end: Column) -> Column:
+    """The day on which an end counts: 23:59:59 belongs to the next day."""
+    return F.to_date(end + F.lit(ONE_SECOND))
+
+
+def run_of(end: Column, params: ReportParams) -> Column:
+    """The moment of the daily run that lists ``end`` in exact mode; ``as_of`` if there is one run only."""
+    if params.runs == 1:
+        return ts_lit(params.as_of)
+    return F.date_sub(due_date(end), params.days).cast("timestamp_ntz") + F.lit(params.as_of - day_start(params.run_date))
+
+
 def due_exact(end: Column, params: ReportParams) -> Column:
-    """``date(end + 1 second) == T`` as a range on the bare column."""
+    """``date(end + 1 second) == T``, or the T of a later run, as a range on the bare column."""
     start = day_start(params.target_day)
-    return (end >= ts_lit(start - ONE_SECOND)) & (end < ts_lit(start + ONE_DAY - ONE_SECOND))
+    return (end >= ts_lit(start - ONE_SECOND)) & (end < ts_lit(start + params.runs * ONE_DAY - ONE_SECOND))
 
 
 def due_within(end: Column, params: ReportParams) -> Column:
@@ -53,11 +65,16 @@ def due_within(end: Column, params: ReportParams) -> Column:
     return (end > ts_lit(params.as_of)) & (end <= ts_lit(day_start(params.target_day)))
 
 
-def is_due(end: Column, params: ReportParams) -> Column:
-    return due_exact(end, params) if params.mode == "exact" else due_within(end, params)
+def is_due(end: Column, params: ReportParams, inclusive: bool = False) -> Column:
+    """The due test of the mode.  With several runs an end must also not have passed at its own run."""
+    if params.mode == "within":
+        return due_within(end, params)
+    if params.runs == 1:
+        return due_exact(end, params)
+    run = run_of(end, params)
+    return due_exact(end, params) & (end >= run if inclusive else end > run)
 
 
 def days_ahead(end: Column, params: ReportParams) -> Column:
     """The look-ahead N for which ``end`` is due in exact mode."""
-    shifted = F.to_date(end + F.expr("INTERVAL 1 SECOND"))
-    return F.datediff(shifted, date_lit(params.run_date))
+    return F.datediff(due_date(end), date_lit(params.run_date))

@@ -11,7 +11,7 @@ __all__ = ["empty_as_null", "or_absent", "html_escape", "html_cell_text", "split
 
 # Characters escaped in HTML cell text, in the order they are replaced
 # ("&" first, so that the entities of the others stay intact).
-HTML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"))
+HTML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 
 # Separator of addresses inside a list of e-mails.
 ADDRESS_SEPARATOR = ", "

@@ -22,10 +22,10 @@ by its multiplicity.  Only the pairs that have a due row are aggregated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwatch.functions.dates import is_due, not_expired
+from termwatch.functions.dates import is_due, not_expired, run_of
 from termwatch.params import ReportParams
 from termwatch.session import materialize
 from termwatch.sources.staging import Tables
@@ -78,33 +78,23 @@ def pair_subscriptions(tables: Tables, pairs: DataFrame) -> DataFrame:
     return subs.join(pairs, PAIR, "left_semi")
 
 
-def open_links(tables: Tables, subs: DataFrame) -> DataFrame:
-    """(pair, contract_code, legal_contract, n_open) of open-ended subscriptions."""
+def pair_links(tables: Tables, subs: DataFrame) -> DataFrame:
+    """(pair, is_open, contract_code, legal_contract, n): what each pair's rows are linked to.
+
+    One row for each document of open-ended subscriptions, with their number;
+    if all subscriptions of the pair are dated, one row without a document.
+    Subscriptions are read once.
+    """
     docs = tables.contract_docs.select(
         "doc_id", F.col("code").alias("contract_code"), F.col("remark").alias("legal_contract")
     )
-    open_subs = subs.where(F.col("end_ts").isNull()).join(docs, "doc_id", "left")
-    return open_subs.groupBy(*PAIR, "contract_code", "legal_contract").agg(F.count(F.lit(1)).alias("n_open"))
-
-
-def link_multiplicity(
-    tables: Tables, live: DataFrame, pairs: DataFrame, collapse: bool = False
-) -> DataFrame:
-    """Per pair and link document: how often each due row of the pair repeats."""
-    if collapse:
-        counts = pairs.withColumn("live_rows", F.lit(1).cast("long"))
-    else:
-        counts = live.join(pairs, PAIR, "left_semi").groupBy(*PAIR).agg(F.count(F.lit(1)).alias("live_rows"))
-    subs = pair_subscriptions(tables, pairs)
-    any_sub = subs.groupBy(*PAIR).agg(F.lit(True).alias("any_subscription"))
-    links = open_links(tables, subs)
-    joined = counts.join(any_sub, PAIR, "left").join(links, PAIR, "left")
-    repeat = (
-        F.when(F.col("n_open").isNotNull(), F.col("live_rows") * F.col("n_open"))
-        .when(F.col("any_subscription").isNull(), F.col("live_rows"))
-        .otherwise(F.lit(1).cast("long"))
-    )
-    return joined.select(*PAIR, "contract_code", "legal_contract", repeat.alias("repeat"))
+    is_open = F.col("end_ts").isNull()
+    kept = subs.select(*PAIR, is_open.alias("is_open"), F.when(is_open, F.col("doc_id")).alias("doc_id"))
+    # Counted before the documents are joined, so that a pair with very many subscriptions is one row for each of them.
+    counted = kept.groupBy(*PAIR, "is_open", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    links = counted.join(docs, "doc_id", "left").drop("doc_id")
+    any_open = F.max("is_open").over(Window.partitionBy(*PAIR))
+    return links.withColumn("any_open", any_open).where(F.col("is_open") | ~F.col("any_open")).drop("any_open")
 
 
 def equipment_report_rows(
@@ -114,21 +104,30 @@ def equipment_report_rows(
 
     Only objects with a due end matter, so the end rows are reduced to those
     objects before they meet the owners and subscribers; the multiplicity
-    still counts every live row of each due pair.  The reduced live rows are
-    materialized once, as they feed the due rows, the pair counts and the
-    pair set.
+    still counts every row of each due pair that was live at the run which
+    lists it.  The reduced live rows are materialized once, as they feed the
+    due rows, the pair counts and the pair set.  Rows are repeated last.
     """
-    due_objects = ends.where(is_due(F.col("end_ts"), params)).select("object_id").distinct()
+    end = F.col("end_ts")
+    due_objects = ends.where(is_due(end, params, inclusive=True)).select("object_id").distinct()
     live = materialize(live_rows(tables, ends.join(due_objects, "object_id", "left_semi"), with_names=False))
-    due = live.where(is_due(F.col("end_ts"), params))
-    pairs = due.select(*PAIR).distinct()
-    mult = link_multiplicity(tables, live, pairs, collapse)
-    rows = due.join(mult, PAIR)
-    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeat")))).drop(
-        "_copy", "repeat"
+    due = live.where(is_due(end, params, inclusive=True)).withColumn("run", run_of(end, params))
+    listed = due.select(*PAIR, "run").distinct()
+    if collapse:
+        counts = listed.withColumn("live_rows", F.lit(1).cast("long"))
+    else:
+        alive = live.select(*PAIR, "end_ts").join(listed, PAIR).where(F.col("end_ts") >= F.col("run"))
+        counts = alive.groupBy(*PAIR, "run").agg(F.count(F.lit(1)).alias("live_rows"))
+    links = pair_links(tables, pair_subscriptions(tables, due.select(*PAIR).distinct()))
+    repeat = (
+        F.when(F.col("is_open"), F.col("live_rows") * F.col("n"))
+        .when(F.col("is_open").isNull(), F.col("live_rows"))
+        .otherwise(F.lit(1).cast("long"))
     )
     names = tables.object_directory.select("object_id", F.col("name").alias("equipment"))
-    return rows.join(names, "object_id", "left")
+    rows = due.join(counts, [*PAIR, "run"]).join(links, PAIR, "left").join(names, "object_id", "left")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), repeat))
+    return rows.select(*LIVE_COLUMNS, "contract_code", "legal_contract", copies.alias("_copy")).drop("_copy")
 
 
 def open_contracts_per_live_row(tables: Tables, params: ReportParams) -> DataFrame:
@@ -140,11 +139,9 @@ def open_contracts_per_live_row(tables: Tables, params: ReportParams) -> DataFra
     """
     live = live_rows(tables, main_address_ends(tables, params), with_names=False)
     counts = live.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("live_rows"))
-    subs = pair_subscriptions(tables, counts.select(*PAIR))
-    any_sub = subs.groupBy(*PAIR).agg(F.lit(True).alias("any_subscription"))
-    joined = counts.join(any_sub, PAIR, "left").join(open_links(tables, subs), PAIR, "left")
-    joined = joined.where(F.col("n_open").isNotNull() | F.col("any_subscription").isNull())
-    repeat = F.col("live_rows") * F.coalesce(F.col("n_open"), F.lit(1).cast("long"))
+    links = pair_links(tables, pair_subscriptions(tables, counts.select(*PAIR)))
+    joined = counts.join(links, PAIR, "left").where(F.coalesce("is_open", F.lit(True)))
+    repeat = F.col("live_rows") * F.coalesce(F.col("n"), F.lit(1).cast("long"))
     rows = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), repeat)))
     return rows.select(*PAIR, "contract_code", "legal_contract")
 

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from termwatch.params import ReportParams
 from termwatch.sources.staging import Tables
 
+#: Copies of a subscriber's tags among which its report rows are dealt.
+TAG_COPIES = 8
+
 
 def name_matches(name: F.Column, patterns: tuple[str, ...]) -> F.Column:
     """LIKE on the stored text: case, spaces and Unicode form all matter."""
@@ -64,9 +67,15 @@ def attach_tags(rows: DataFrame, tables: Tables, params: ReportParams, key: str
     All reports of one run join the same per-subscriber tag table, so a job
     that builds several reports aggregates the memberships once (Spark reuses
     the identical exchange) and each report's rows are computed once.
+
+    One subscriber may hold a large share of the rows.  Each tag row is
+    therefore joined in several copies, and a subscriber's rows are dealt to
+    them by a hash of their contents.
     """
-    tags = shared_tags(tables, params).withColumnRenamed("subject_id", key)
-    return rows.join(tags, key, "left")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(TAG_COPIES - 1)))
+    tags = shared_tags(tables, params).withColumnRenamed("subject_id", key).withColumn("_copy", copies)
+    dealt = rows.withColumn("_copy", F.pmod(F.hash(*rows.columns), F.lit(TAG_COPIES)))
+    return dealt.join(tags, [key, "_copy"], "left").drop("_copy")
 
 
 def shared_tags(tables: Tables, params: ReportParams) -> DataFrame:

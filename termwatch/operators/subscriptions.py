@@ -47,14 +47,14 @@ def root_subscriptions(
     return subs.where(keep)
 
 
-def with_details(subs: DataFrame, tables: Tables) -> DataFrame:
-    """Inner joins to the customer and the document, as the report needs."""
+def with_details(subs: DataFrame, tables: Tables, also: tuple[str, ...] = ()) -> DataFrame:
+    """Inner joins to the customer and the document, as the report needs; further columns of ``subs`` in ``also`` stay."""
     rows = (
-        subs.select("subscription_id", "customer_id", "doc_id", "object_label", "service", "end_ts")
+        subs.select("subscription_id", "customer_id", "doc_id", "object_label", "service", "end_ts", *also)
         .join(customers(tables), "customer_id")
         .join(documents(tables), "doc_id")
     )
-    return rows.select(*DETAIL_COLUMNS[:6], F.col("object_label").alias("equipment"), "service", "end_ts")
+    return rows.select(*DETAIL_COLUMNS[:6], F.col("object_label").alias("equipment"), "service", "end_ts", *also)
 
 
 def root_subscription_details(

@@ -83,11 +83,14 @@ class ReportParams:
 
     ``mode`` is ``"exact"`` (the end, shifted by one second, falls on the
     target day) or ``"within"`` (as_of < end <= start of the target day).
+    ``runs`` daily runs in a row, the first at ``as_of``, can be reported
+    together in exact mode: each end is due in exactly one of them.
     """
 
     as_of: dt.datetime = DEFAULT_AS_OF
     days: int = DEFAULT_DAYS
     mode: str = "exact"
+    runs: int = 1
     active_state_id: int = 1
     fact_address_type_id: int = 1
     end_date_code: str = END_DATE_OF_CONTRACT
@@ -101,6 +104,8 @@ class ReportParams:
             raise TypeError(f"days must be an integer, got {self.days!r}")
         if self.mode not in ("exact", "within"):
             raise ValueError(f"mode must be 'exact' or 'within', got {self.mode!r}")
+        if self.runs < 1 or self.runs > 1 and self.mode != "exact":
+            raise ValueError("several runs can be reported together in exact mode only")
 
     @property
     def run_date(self) -> dt.date:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.functions.dates import is_due, not_expired
+from termwatch.functions.dates import is_due, not_expired, ts_lit
 from termwatch.functions.text import or_absent
 from termwatch.operators import contracts
-from termwatch.operators.groups import attach_tags
+from termwatch.operators.groups import all_subscriber_tags, attach_tags
 from termwatch.operators.hierarchy import ROOT, resolve_chains
 from termwatch.operators.subscriptions import customers, documents
 from termwatch.params import DEFAULT_DAYS, ReportParams, make_params
@@ -131,3 +131,32 @@ def child_subscription_expiry(
         "group_names",
         "emails",
     )
+
+
+def services_without_contract(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Subscriptions that still run although no contract covers them any more, and why.
+
+    A contract covers its services while it or one of its active addenda, at
+    any depth, has not ended.  Each contract is summed up in one row before
+    the subscriptions meet it.
+    """
+    tables, params = load_tables(spark, tables_dir), make_params(as_of, DEFAULT_DAYS)
+    now, end, active = ts_lit(params.as_of), F.col("end_ts"), F.col("state_id").eqNullSafe(params.active_state_id)
+    chains = resolve_chains(tables.contract_docs.select("doc_id", "parent_doc_id"), "doc_id", "parent_doc_id")
+    contract_of = chains.where(F.col("status") == ROOT).select(F.col("id").alias("doc_id"), F.col("root_id").alias("contract_id"))
+    is_contract = F.col("doc_id") == F.col("contract_id")
+    states = tables.contract_docs.select("doc_id", "state_id", "end_ts").join(contract_of, "doc_id").groupBy("contract_id").agg(
+        F.bool_or(is_contract & active).alias("is_active"),
+        F.bool_or((is_contract | active) & end.isNull()).alias("is_open"),
+        F.max(F.when(is_contract | active, end)).alias("last_end"),
+    )
+    ended = ~F.col("is_open") & (F.col("last_end") <= now)
+    reason = F.when(~F.col("is_active"), "not_active").when(ended, "ended")
+    uncovered = states.select("contract_id", reason.alias("reason"), F.when(reason == "ended", F.col("last_end")).alias("covered_until"))
+    running = tables.subscriptions.where(end.isNull() | (end > now)).select("subscription_id", "customer_id", "doc_id")
+    placed = running.join(contract_of.join(uncovered, "contract_id"), "doc_id", "left")
+    rows = placed.withColumn("reason", F.when(F.col("contract_id").isNull(), "no_contract").otherwise(F.col("reason")))
+    tags = all_subscriber_tags(tables, params).select(F.col("subject_id").alias("customer_id"), "emails")
+    return rows.where("reason is not null").join(tags, "customer_id", "left").select(
+        "subscription_id", "customer_id", "contract_id", "reason", "covered_until", "emails"
+    )

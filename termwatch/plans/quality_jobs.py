@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwatch.functions.dates import is_due, not_expired, ts_lit
+from termwatch.functions.text import split_addresses
 from termwatch.operators import contracts, equipment
+from termwatch.operators.groups import matching_groups, subscriber_tags
 from termwatch.operators.subscriptions import root_subscriptions
 from termwatch.params import DEFAULT_DAYS, make_params
+from termwatch.plans.union import expiry_reports_union
 from termwatch.schemas import TABLE_NAMES
 from termwatch.sources.staging import Tables, load_tables
 
@@ -204,3 +207,27 @@ def shared_subscriber_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("subject_id").alias("last_subject_id"),
     )
     return per_code.where(F.col("n_subscribers") >= 2)
+
+
+def subscribers_without_recipient(
+    spark: SparkSession, tables_dir: str, as_of=None, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """Subscribers with items ending soon whose alerts reach no group address, and why."""
+    tables, params = load_tables(spark, tables_dir), make_params(as_of, days, "within")
+    due = expiry_reports_union(tables, params).groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("end_ts").alias("first_end")
+    )
+    reached = subscriber_tags(tables, params).where(F.size(split_addresses(F.col("emails"))) > 0)
+    unreached = due.join(reached, "subject_id", "left_anti")
+    groups = matching_groups(tables, params).select("group_id", F.lit(True).alias("matches"))
+    members = tables.group_members.join(groups, "group_id", "left").groupBy("subject_id").agg(
+        F.coalesce(F.bool_or("matches"), F.lit(False)).alias("in_matching_group")
+    )
+    reason = (
+        F.when(F.col("in_matching_group").isNull(), "no_group")
+        .when(~F.col("in_matching_group"), "no_matching_group")
+        .otherwise("no_address")
+    )
+    names = tables.subscribers.select("subject_id", "legal_name", F.col("code").alias("subscriber_code"))
+    rows = unreached.join(names, "subject_id").join(members, "subject_id", "left")
+    return rows.select("subject_id", "legal_name", "subscriber_code", reason.alias("reason"), "n_rows", "first_end")

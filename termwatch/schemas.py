@@ -1,4 +1,4 @@
-"""Fixed schemas of the twelve source extracts.
+"""Fixed schemas of the twelve source extracts and of the subscriptions' change log.
 
 Columns are bound by name; every column is nullable.  Ids are 64-bit,
 timestamps carry no zone (TIMESTAMP_NTZ).
@@ -46,6 +46,10 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# The change log holds whole versions of subscriptions; change_id numbers them in order of arrival.
+LOG_SCHEMAS = {"subscription_changes": T.StructType([T.StructField("change_id", L, True), *SCHEMAS["subscriptions"].fields])}
+ALL_SCHEMAS = SCHEMAS | LOG_SCHEMAS
+
 # Columns of the report rows, in display order, per report family.
 CONTRACT_REPORT_COLUMNS = (
     "legal_name", "subscriber_code", "contract_code", "legal_contract", "end_ts", "group_names", "emails",

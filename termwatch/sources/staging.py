@@ -1,8 +1,8 @@
 """Load raw extracts into their fixed schemas.
 
 Staging binds columns by name (a reordered extract reads the same), casts
-each to its declared type (ANSI casts: a value that cannot be cast fails the
-job instead of turning into NULL), and reads text that is exactly ``''`` as
+each to its declared type (a value that cannot be cast fails the job in every
+session instead of turning into NULL), and reads text that is exactly ``''`` as
 NULL, because the source system does not tell the two apart.  Nothing else
 is touched: no trimming, case folding or Unicode normalisation, and
 TIMESTAMP_NTZ values are never shifted by a time zone.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termwatch.schemas import SCHEMAS, TABLE_NAMES
+from termwatch.schemas import ALL_SCHEMAS, TABLE_NAMES
 
 
 class SchemaMismatch(ValueError):
@@ -28,6 +28,15 @@ def empty_as_null(column: F.Column) -> F.Column:
     return F.nullif(column, F.lit(""))
 
 
+def _strictly(source: F.Column, found: T.DataType, field_: T.StructField) -> F.Column:
+    """``source`` in the field's type; a value that has no such form fails the job, also where casts are lenient."""
+    if found == field_.dataType:
+        return source
+    value = source.try_cast(field_.dataType)
+    failure = F.raise_error(F.concat(F.lit(f"{field_.name} is no {field_.dataType.simpleString()}: "), source.cast("string")))
+    return F.when(source.isNotNull() & value.isNull(), failure.cast(field_.dataType)).otherwise(value)
+
+
 def stage(raw: DataFrame, schema: T.StructType, table: str = "extract") -> DataFrame:
     """Project ``raw`` onto ``schema`` by column name."""
     present = {name.lower(): name for name in raw.columns}
@@ -40,14 +49,14 @@ def stage(raw: DataFrame, schema: T.StructType, table: str = "extract") -> DataF
         if isinstance(f.dataType, T.StringType):
             value = empty_as_null(source.cast(T.StringType()))
         else:
-            value = source.cast(f.dataType)
+            value = _strictly(source, raw.schema[present[f.name.lower()]].dataType, f)
         columns.append(value.alias(f.name))
     return raw.select(*columns)
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one Parquet extract and stage it."""
-    return stage(spark.read.parquet(path), SCHEMAS[table], table)
+    return stage(spark.read.parquet(path), ALL_SCHEMAS[table], table)
 
 
 @dataclass
@@ -70,7 +79,7 @@ class Tables:
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
-        staged = {name: stage(df, SCHEMAS[name], name) for name, df in frames.items()}
+        staged = {name: stage(df, ALL_SCHEMAS[name], name) for name, df in frames.items()}
         return cls(spark=spark, frames=staged)
 
     def path(self, table: str) -> str:
@@ -79,7 +88,7 @@ class Tables:
         return f"{self.root}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name not in ALL_SCHEMAS:
             raise KeyError(f"unknown table {name}")
         if name not in self.frames:
             self.frames[name] = read_extract(self.spark, self.path(name), name)
@@ -105,10 +114,10 @@ class Tables:
         if self.root is None:
             return self.table(name).where(F.col(column).isin(values))
         raw = self.raw(name)
-        return stage(raw.where(raw[column].isin(values)), SCHEMAS[name], name)
+        return stage(raw.where(raw[column].isin(values)), ALL_SCHEMAS[name], name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in ALL_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 

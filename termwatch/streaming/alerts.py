@@ -25,7 +25,7 @@ from termwatch.operators import subscriptions
 from termwatch.operators.groups import subscriber_tags
 from termwatch.params import DEFAULT_DAYS, ReportParams, make_params
 from termwatch.plans import reports
-from termwatch.schemas import SCHEMAS, SUBSCRIPTION_REPORT_COLUMNS
+from termwatch.schemas import ALL_SCHEMAS, SUBSCRIPTION_REPORT_COLUMNS
 from termwatch.session import materialize, scratch_folder
 from termwatch.sources.staging import Tables, load_tables, stage
 
@@ -39,10 +39,10 @@ def read_changes(spark: SparkSession, folder: str, table: str, max_files_per_tri
     any later ``<table>-*.parquet``.  Files are picked up in the order they
     appear; each micro-batch reads the new ones.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(ALL_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return stage(reader.parquet(f"{folder.rstrip('/')}/{table}{{,-*}}.parquet"), SCHEMAS[table], table)
+    return stage(reader.parquet(f"{folder.rstrip('/')}/{table}{{,-*}}.parquet"), ALL_SCHEMAS[table], table)
 
 
 def subscription_alert_rows(changes: DataFrame, tables: Tables, params: ReportParams) -> DataFrame:

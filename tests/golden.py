@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from termwatch.params import ReportParams
-from termwatch.schemas import SCHEMAS
+from termwatch.schemas import ALL_SCHEMAS, SCHEMAS
 from termwatch.sources.staging import Tables
 
 AS_OF = dt.datetime(2024, 1, 15, 12, 0, 0)
@@ -89,6 +89,14 @@ def golden_tables(spark) -> Tables:
     return Tables.from_frames(spark, frames)
 
 
+def write_golden_folder(spark, folder: str, **other_rows: list[tuple]) -> str:
+    """The tables as files; ``other_rows`` replace those of the tables they name."""
+    rows = ROWS | {"subscription_changes": []} | other_rows
+    for name, schema in ALL_SCHEMAS.items():
+        spark.createDataFrame(rows[name], schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
 TAGS = {
     "Alpha LLC": ("КМ_South, АО_North", "z@example.org, a@example.org"),
     "Beta LLC": ("УРПx, УРПx, КМ_South", "m@example.org, m@example.org, a@example.org"),
