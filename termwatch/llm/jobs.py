@@ -70,7 +70,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences of power-of-two lengths, with a checksum of each piece."""
     return pack(read_table(spark, folder, "documents")).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "bucket"
     )
 
 
@@ -99,9 +99,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """The best segmentations of every document into vocabulary pieces, with a check that they decode."""
+    """The likeliest segmentations of every document into vocabulary pieces, with a check that they decode."""
     model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
-    found = segmentation.segment_documents(read_table(spark, folder, "documents"), model, SEGMENTATIONS)
+    docs = read_table(spark, folder, "documents")
+    found = segmentation.segment_documents(docs, model, SEGMENTATIONS, segmentation.learn_scores(docs, model))
     return found.select("doc_id", "rank", "score", "n_pieces", "ids", "ids_crc32", "decodes")
 
 

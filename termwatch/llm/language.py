@@ -9,20 +9,21 @@ of the labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.llm.lattice import SPACE, Pieces
+from termwatch.llm.tables import record_columns
 
 UNDETERMINED = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 #: Runs of more letters are scored in parts of this length.
 _LONGEST_RUN = 40
 _SMOOTHING = 0.1
@@ -30,7 +31,7 @@ _SMOOTHING = 0.1
 _UNKNOWN = 1e-8
 #: Keeps products over a word within the range of doubles.
 _SCALE = 16.0
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
 
 
 def letter_runs(chunk: str) -> list[str]:
@@ -209,5 +210,5 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
             yield pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang_pred": [], "score": [], "letter_score": []})
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "letter_score")]
-    guess = docs.select(*[docs[f"`{c}`"] for c in kept], predicted(docs[text]).alias("_language"))
-    return guess.select(*[F.col(f"`{c}`") for c in kept], "_language.*")
+    guess = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("record"), predicted(docs[text]).alias("guess"))
+    return guess.select(*record_columns(guess, "record"), "guess.*")

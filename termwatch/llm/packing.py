@@ -1,13 +1,15 @@
 """Packing documents into training sequences without crossing documents.
 
 A document's token count is written as a sum of powers of two, and the
-document is cut into pieces of those lengths.  Pieces of equal length batch
-together without padding, so each piece is a sequence of its own.
+document is cut into pieces of those lengths.  Each piece is a sequence of its
+own, and pieces of equal length share a bucket: they batch together without
+padding.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,10 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 MAX_TOKENS = 4096
-#: Token ids of that many words are kept by each Python worker; beyond it the memory is cleared, not the result.
-_REMEMBERED_WORDS = 600_000
+#: Token ids of that many words are kept by a task; beyond it the memory is cleared, not the result.
+_REMEMBERED_WORDS = 400_000
+_WORDS_AT_ONCE = 20_000
+#: Sequence ids carry the bucket of equal lengths above this bit.
+_BUCKET_BIT = 59
 
 
 def binary_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
@@ -27,6 +33,12 @@ def binary_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
     return [longest] * (tokens // longest) + [1 << k for k in range(longest.bit_length() - 2, -1, -1) if rest >> k & 1]
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(tokenizer_json)
+
+
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit numbers, with a memory of words.
 
@@ -35,10 +47,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = _tokenizer(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -46,25 +55,25 @@ class WordEncoder:
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
         new = list({w for ws in words for w in ws if w not in self.known})
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        for first in range(0, len(new), _WORDS_AT_ONCE):
+            some = new[first : first + _WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update(zip(some, [array("I", encoded.ids).tobytes() for encoded in found]))
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
-
-
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int = MAX_TOKENS) -> DataFrame:
-    """One row for each piece of each document: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
+    """One row for each piece of each document: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset, bucket``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.
     ``tokenizer_json`` is the content of a tokenizer file.  Every document
     ends with ``end_id``, so an empty or NULL text is one piece of one token;
     repeated documents are packed each on their own.  ``ids`` holds
-    little-endian unsigned 32-bit numbers.  Write the result with
-    ``partitionBy("length")`` to have the buckets of equal length apart.
+    little-endian unsigned 32-bit numbers.
+
+    ``bucket`` is the exponent of the length.  The sequence ids of a bucket
+    form one range, so a range of ids is a batch of equal lengths, and every
+    task gives its pieces bucket by bucket.
     """
     if longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
@@ -72,7 +81,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = WordEncoder(tokenizer_json)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
@@ -88,9 +97,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
                         totals.append(len(tokens) // 4)
                         start += length
                 columns = [part.column("doc_id").take(pa.array(at, pa.int64())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary()), pa.array(totals, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids", "doc_tokens"])
+                found = pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids", "doc_tokens"])
+                yield found.take(pa.array(np.argsort(lengths, kind="stable")))
 
     cut = docs.select("doc_id", "text").mapInArrow(
         pieces, f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint"
     )
-    return cut.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
+    bucket = F.bit_count(F.col("length") - 1)
+    sequence = F.shiftleft(bucket.cast("long"), _BUCKET_BIT).bitwiseOR(F.monotonically_increasing_id())
+    return cut.select("*", sequence.alias("sequence_id"), F.lit(0).cast("long").alias("offset"), bucket.alias("bucket"))

@@ -1,5 +1,9 @@
 """N-best encoding and decoding with a SentencePiece vocabulary.
 
+The vocabulary's own numbers may be merge ranks, which say nothing about how
+likely a piece is.  So the pieces' probabilities are learned from the texts:
+the expected uses of each piece over all segmentations.
+
 A forward Viterbi pass gives the best score of every prefix.  Those scores
 are exact heuristics for a backward A* search over the piece lattice, which
 therefore finds the best segmentations in order.  No piece joins characters
@@ -13,30 +17,46 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from termwatch.llm.language import expected_counts
 from termwatch.llm.lattice import SPACE, Pieces
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 200_000
 #: How much worse than the worst piece it is to write a character as bytes.
 _BYTES_COST = 10.0
-_NEVER_MERGED = -1e8
+#: Longer words are learned from in parts of this length.
+_LONGEST_WORD = 40
+_SMOOTHING = 0.1
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text as the vocabulary writes them, each with the spaces before it."""
+    return _WORDS.findall((" " + text).replace(" ", SPACE)) if text else []
 
 
 class Vocabulary:
-    """Pieces, scores and byte ids of a SentencePiece model."""
+    """Pieces, scores and byte ids of a SentencePiece model.
 
-    def __init__(self, model_bytes: bytes):
+    ``scores`` holds the logarithm of each id's probability; without it all
+    pieces are equally likely, so that the fewest pieces are best.
+    """
+
+    def __init__(self, model_bytes: bytes, scores: np.ndarray | None = None):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_proto=model_bytes)
         ids = range(model.get_piece_size())
+        if scores is None:
+            scores = np.full(len(ids), -np.log(len(ids)))
         self.score = {}
         self.id = {}
         self.text: list[bytes] = []
@@ -49,12 +69,11 @@ class Vocabulary:
             elif model.is_control(at) or model.is_unknown(at) or model.is_unused(at):
                 self.text.append(b"")
             else:
-                self.id[piece], self.score[piece] = at, model.get_score(at)
+                self.id[piece], self.score[piece] = at, float(scores[at])
                 self.text.append(piece.replace(SPACE, " ").encode())
         self.bytes = [byte_ids[b] for b in range(256)]
         self.longest = max(map(len, self.id))
-        # Pieces that the model never merges to, such as runs of spaces, score far below all others.
-        self.unknown = min(s for s in self.score.values() if s > _NEVER_MERGED) - _BYTES_COST
+        self.unknown = min(self.score.values()) - _BYTES_COST
 
     def edges_to(self, word: str, end: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
         """Start, score and ids of every piece that ends at ``end``; a character without a piece is its bytes."""
@@ -87,8 +106,8 @@ class Vocabulary:
 class Encoder:
     """N-best segmentations of whole texts."""
 
-    def __init__(self, model_bytes: bytes, n: int):
-        self.vocabulary, self.n = Vocabulary(model_bytes), n
+    def __init__(self, model_bytes: bytes, n: int, scores: np.ndarray | None = None):
+        self.vocabulary, self.n = Vocabulary(model_bytes, scores), n
         names = list(self.vocabulary.id)
         self.pieces = Pieces({piece: at for at, piece in enumerate(names)})
         self.scores = np.array([self.vocabulary.score[p] for p in names] + [-np.inf])
@@ -144,7 +163,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[list[tuple[float, bytes]]]:
         """For each text its best segmentations as score and little-endian 32-bit ids."""
-        words = [_WORDS.findall((" " + text).replace(" ", SPACE)) if text else [] for text in texts]
+        words = [split_words(text) for text in texts]
         if len(self.known) > _REMEMBERED_WORDS:
             self._forget()
         self._learn(list({w for ws in words for w in ws if w not in self.known}))
@@ -169,23 +188,49 @@ class Encoder:
         return result
 
 
-@lru_cache(maxsize=2)
-def _encoder(model_bytes: bytes, n: int) -> Encoder:
-    return Encoder(model_bytes, n)
+def learn_scores(docs: DataFrame, model_bytes: bytes) -> np.ndarray:
+    """The logarithm of each piece's probability, from all texts of ``docs``; NULL texts are ignored.
 
+    What comes back to the driver is one number for each piece.
+    """
 
-def segment_documents(docs: DataFrame, model_bytes: bytes, n: int) -> DataFrame:
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(model_bytes)
+        pieces, size = Pieces(vocabulary.id), len(vocabulary.text)
+        uses = np.zeros(size)
+        for frame in frames:
+            for first in range(0, len(frame), 2000):
+                words = Counter(
+                    word[at : at + _LONGEST_WORD]
+                    for text in frame["text"].iloc[first : first + 2000]
+                    for word in split_words(text)
+                    for at in range(0, len(word), _LONGEST_WORD)
+                )
+                counts = np.fromiter(words.values(), dtype=float, count=len(words))[:, None]
+                uses += expected_counts(pieces, list(words), counts, 1 / size, size)[:, 0]
+        at = np.flatnonzero(uses)
+        yield pd.DataFrame({"piece": at, "uses": uses[at]})
+
+    texts = docs.select("text").where("text is not null")
+    found = texts.mapInPandas(counted, "piece int, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas()
+    uses = np.full(len(Vocabulary(model_bytes).text), _SMOOTHING)
+    uses[found["piece"].to_numpy(dtype=int)] += found["uses"].to_numpy(dtype=float)
+    return np.log(uses / uses.sum())
+
+
+def segment_documents(docs: DataFrame, model_bytes: bytes, n: int, scores: np.ndarray | None = None) -> DataFrame:
     """The ``n`` best segmentations of each text: ``doc_id, rank, score, n_pieces, ids, ids_crc32, decodes``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.
-    ``decodes`` says whether the ids give back the text.  An empty or NULL
-    text has one segmentation without pieces; a text with fewer than ``n``
-    segmentations gives all it has.
+    ``scores`` come from :func:`learn_scores`; without them the fewest pieces
+    are best.  ``decodes`` says whether the ids give back the text.  An empty
+    or NULL text has one segmentation without pieces; a text with fewer than
+    ``n`` segmentations gives all it has.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def segmented(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(model_bytes, n)
+        encoder = Encoder(model_bytes, n, scores)
         for frame in frames:
             for first in range(0, len(frame), 200):
                 part = frame.iloc[first : first + 200]

@@ -155,9 +155,47 @@ def test_main_text_comes_from_the_host_s_usual_container(spark):
     assert found[10] == found[11] == ""
 
 
+@pytest.mark.parametrize("rows, texts", [
+    # Invented layouts without <article>: headline and lead outside the body's box, and boxes whose names only sound like asides.
+    ('<div class="post"><h1>Head</h1><p>Lead.</p><div class="body">{}</div></div><div class="share-buttons">x</div>', "Head Lead. {}"),
+    ('<div class="text"><div class="share-price-table"><p>Prices</p></div><div class="side-by-side related-work"><p>Work</p></div><p>{}</p></div><div class="comment-list"><p>said</p></div>', "Prices Work {}"),
+    ('<div class="notice-period"><p>{}</p></div><div class="cookie-notice"><p>cookies</p></div><div id="nav_menu">menu</div>', "{}"),
+])
+def test_whole_articles_are_kept(spark, monkeypatch, rows, texts):
+    long = [f"Long text {i} " + "of many words " * 30 + "end." for i in range(40)]
+    table = spark.createDataFrame([(i, "https://h.example/x", rows.format(t)) for i, t in enumerate(long)], "page_id int, url string, html string")
+    for hosts in (10, 0):
+        monkeypatch.setattr(pages, "_BROADCAST_HOSTS", hosts)
+        found = {r.page_id: r.text for r in pages.extract_main_text(table).collect()}
+        assert found == {i: texts.format(t) for i, t in enumerate(long)}
+
+
+def test_fractions_and_numerals_are_no_letters(spark):
+    model = language.LanguageModel(("▁a",), ("xx",), np.array([[1.0], [0.0]]))
+    odd = spark.createDataFrame([("½ ² Ⅷ 7", "x"), ("ª", "x")], "text string, _language string")
+    assert [r.lang_pred for r in language.with_language(odd, model).collect()] == ["und", "xx"]
+
+
+def test_likely_pieces_are_learned_from_text(spark, nothing):
+    """The search with learned scores equals a plain one over every segmentation, and common words are one piece."""
+    model = open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb").read()
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["the cat and the dog"] * 30 + ["then there is a theory", None, ""])], "doc_id int, text string")
+    scores = segmentation.learn_scores(docs, model)
+    assert np.exp(scores).sum() == pytest.approx(1)
+    vocabulary = segmentation.Vocabulary(model, scores)
+    rows = {(r.doc_id, r.rank): r for r in segmentation.segment_documents(docs, model, 2, scores).collect()}
+    ids = np.frombuffer(bytes(rows[0, 1].ids), "<u4").tolist()
+    assert ids == [vocabulary.id[p] for p in ("▁the", "▁cat", "▁and", "▁the", "▁dog")] and all(r.decodes for r in rows.values())
+    check_order(segmentation.Encoder(model, 4, scores))
+    assert np.isfinite(segmentation.learn_scores(nothing, model)).all()
+
+
 def test_best_segmentations_come_in_order():
     model = open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb").read()
-    encoder = segmentation.Encoder(model, 4)
+    check_order(segmentation.Encoder(model, 4))
+
+
+def check_order(encoder):
     vocabulary = encoder.vocabulary
 
     def all_scores(word: str) -> list[float]:
