@@ -112,7 +112,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document once repeated passages are cut out, as counts and a checksum."""
+    """What is left of each document once repeated passages are cut out: counts, a checksum and the text."""
     cut = repeats.without_repeats(read_table(spark, folder, "documents"))
     n_bytes = sharding.text_bytes(F.col("text"))
     return cut.select(
@@ -121,6 +121,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        repeats.as_text(F.col("kept")).alias("text"),
     )
 
 

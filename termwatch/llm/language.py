@@ -9,6 +9,7 @@ of the labelled texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,6 +24,8 @@ from termwatch.llm.lattice import SPACE, Pieces
 from termwatch.llm.tables import record_columns
 
 UNDETERMINED = "und"
+#: Letters, and signs such as fractions that count as parts of a word; what is no letter among them is taken out after.
+_WORD_SIGNS = re.compile(r"[^\W\d_]+")
 _LETTERS = regex.compile(r"\p{L}+")
 #: Runs of more letters are scored in parts of this length.
 _LONGEST_RUN = 40
@@ -38,7 +41,8 @@ def letter_runs(chunk: str) -> list[str]:
     """The words of a text without white space, each with the mark of a word start."""
     return [
         (SPACE if at == 0 else "") + run[at : at + _LONGEST_RUN]
-        for run in _LETTERS.findall(chunk)
+        for signs in _WORD_SIGNS.findall(chunk)
+        for run in ([signs] if signs.isalpha() else _LETTERS.findall(signs))
         for at in range(0, len(run), _LONGEST_RUN)
     ]
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termwatch.llm.filters import filter_of, may_hold
 from termwatch.llm.shingles import mixed
 from termwatch.llm.tables import stored
 
@@ -32,11 +33,6 @@ UNDETERMINED = "und"
 #: A phrase's number holds its shard in the highest bits and a hash of language and words below.
 _ID_BITS = 60
 _ID = np.uint64((1 << _ID_BITS) - 1)
-#: The filter that marks candidates has two bits for each among so many.  A fuller one lets more phrases be counted in
-#: vain, but loses none.
-_INDEX_BITS = 27
-_FILTER_BITS = 1 << _INDEX_BITS
-_BUCKET_BITS = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes of text taken apart at once, and phrases held before they are counted.
 _PART_BYTES = 1 << 20
@@ -107,14 +103,6 @@ def phrase_hashes(words: Words, salt: np.ndarray, longest: int) -> Iterator[tupl
         yield length, found, words.piece[: len(found)] == words.piece[length - 1 :]
 
 
-def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    found = np.ones(len(hashes), dtype=bool)
-    for shift in (0, _INDEX_BITS):
-        at = hashes >> np.uint64(shift) & np.uint64(_FILTER_BITS - 1)
-        found &= marks[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & np.uint8(1) != 0
-    return found
-
-
 def _columns(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
     texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
     return texts, batch.column("salt").to_numpy().view(np.uint64)
@@ -138,7 +126,7 @@ def _mine(rows: DataFrame, length: int, marks: np.ndarray) -> DataFrame:
                 known = None
                 for size, hashes, whole in phrase_hashes(words, salt, length):
                     if size == length - 1:
-                        known = _marked(marks, hashes)
+                        known = may_hold(marks, hashes)
                 if known is not None:
                     whole = whole & known[:-1] & known[1:]
                 held.append((hashes[whole] & _ID) | shard[words.doc[: len(hashes)][whole]])
@@ -155,19 +143,6 @@ def _shard() -> F.Column:
     return F.shiftrightunsigned("phrase", _ID_BITS).cast("int")
 
 
-def _marks(phrases: DataFrame) -> np.ndarray:
-    """The filter with a bit for each of ``phrases``; its size is fixed, whatever their number."""
-    both = [F.shiftrightunsigned("phrase", shift).bitwiseAND(F.lit(_FILTER_BITS - 1)) + 1 for shift in (0, _INDEX_BITS)]
-    at = F.col("at")
-    buckets = phrases.select(F.explode(F.array(*both)).alias("at")).groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")
-    )
-    marks = np.zeros((_FILTER_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), dtype=np.uint8)
-    for row in buckets.toLocalIterator():
-        marks[row["bucket"] - 1] = np.frombuffer(bytes(row["bits"]), dtype=np.uint8)
-    return marks.ravel()
-
-
 def _candidates(rows: DataFrame, support: int, longest: int) -> np.ndarray:
     """The filter of all phrases that are frequent in some shard at its share of ``support``."""
     counts = stored(_mine(rows, 1, np.zeros(1, dtype=np.uint8)), "words-of-shards")
@@ -175,9 +150,9 @@ def _candidates(rows: DataFrame, support: int, longest: int) -> np.ndarray:
     total = max(1, sum(words.values()))
     least = F.array(*[F.lit(-(-support * words.get(shard, 0) // total)) for shard in range(SHARDS)])
     frequent = F.col("uses") >= F.get(least, _shard())
-    marks = found = _marks(counts.where(frequent))
+    marks = found = filter_of(counts.where(frequent), "phrase")
     for length in range(2, longest + 1):
-        marks = _marks(_mine(rows, length, marks).where(frequent))
+        marks = filter_of(_mine(rows, length, marks).where(frequent), "phrase")
         found = found | marks
     return found
 
@@ -206,7 +181,7 @@ def _count(rows: DataFrame, marks: np.ndarray, longest: int) -> DataFrame:
                     totals[langs[doc]] = totals.get(langs[doc], 0) + n
                 for length, hashes, whole in phrase_hashes(words, salt, longest):
                     at = np.flatnonzero(whole)
-                    at = at[_marked(marks, hashes[at])]
+                    at = at[may_hold(marks, hashes[at])]
                     keys, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
                     for key, place, more in zip(keys.tolist(), at[first].tolist(), n.tolist()):
                         if key in uses:

@@ -8,8 +8,9 @@ which every long string that starts in it holds, and its whole reach, which
 holds all of them.  The corpus order of suffixes is needed only down to the
 length of a repeat, so contexts are put in the order of their hashes:
 
+* a first pass tells which cores occur more than once; phrases of all others
+  are never looked at again;
 * a phrase whose whole reach occurs again is a repeat from end to end;
-* a phrase whose core is unique has none;
 * of the rest, one phrase for each reach is spelled out position by position.
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from xxhash import xxh3_64_intdigest
 
+from termwatch.llm.filters import filter_of, may_hold
 from termwatch.llm.tables import as_record, stored
 
 #: Bytes of a repeat, if no other length is asked for.
@@ -61,7 +63,20 @@ def phrases(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     return first, np.append(first[1:], starts) - 1, trigger[first]
 
 
-def _contexts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def _cores(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """The core of every phrase and how often each part of the input has it."""
+    core = length - _window(length)
+    for frame in frames:
+        found = []
+        for text in frame["text"]:
+            data = text.encode("utf-8", "surrogatepass")
+            found += [xxh3_64_intdigest(data[t : t + core]) for t in phrases(data, length)[2].tolist()]
+        cores, times = np.unique(np.array(found, dtype=np.uint64), return_counts=True)
+        yield pd.DataFrame({"core": cores.view(np.int64), "times": times})
+
+
+def _contexts(frames: Iterator[pd.DataFrame], length: int, repeated: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The phrases with a repeated core, with both contexts."""
     core = length - _window(length)
     for frame in frames:
         for part_start in range(0, len(frame), 1000):
@@ -70,10 +85,13 @@ def _contexts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
             for row, text in zip(part["row"], part["text"]):
                 data = text.encode("utf-8", "surrogatepass")
                 first, last, trigger = phrases(data, length)
+                found = np.array([xxh3_64_intdigest(data[t : t + core]) for t in trigger.tolist()], dtype=np.uint64)
+                known = may_hold(repeated, found)
+                first, last = first[known], last[known]
                 rows.append(np.full(len(first), row))
                 firsts.append(first)
                 lasts.append(last)
-                cores += [xxh3_64_intdigest(data[t : t + core]) for t in trigger.tolist()]
+                cores.append(found[known])
                 wholes += [xxh3_64_intdigest(data[f : l + length]) for f, l in zip(first.tolist(), last.tolist())]
             if rows:
                 yield pd.DataFrame(
@@ -81,7 +99,7 @@ def _contexts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
                         "row": np.concatenate(rows).astype(np.int64),
                         "start": np.concatenate(firsts).astype(np.int32),
                         "last": np.concatenate(lasts).astype(np.int32),
-                        "core": np.array(cores, dtype=np.uint64).view(np.int64),
+                        "core": np.concatenate(cores).view(np.int64),
                         "whole": np.array(wholes, dtype=np.uint64).view(np.int64),
                     }
                 )
@@ -122,13 +140,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     anywhere else in the corpus, the same text included; every copy goes.  A NULL text reads as
     empty.  Spans have ``start`` and ``end`` in bytes of the whole text.
     Columns of ``docs`` with the new names are replaced.  The table is read
-    twice and must come in the same order, as scans of files do.
+    several times and must come in the same order, as scans of files do.
     """
     if length < 20:
         raise ValueError("a repeat must have 20 bytes or more")
     placed = docs.select(F.monotonically_increasing_id().alias("row"), as_record(docs).alias("record"))
     long_texts = placed.select("row", F.col("record.text").alias("text")).where(F.octet_length("text") >= length)
-    contexts = long_texts.mapInPandas(lambda frames: _contexts(frames, length), "row bigint, start int, last int, core bigint, whole bigint")
+    cores = long_texts.select("text").mapInPandas(lambda frames: _cores(frames, length), "core bigint, times bigint")
+    repeated = filter_of(cores.groupBy("core").agg(F.sum("times").alias("times")).where("times > 1"), "core")
+    contexts = long_texts.mapInPandas(lambda frames: _contexts(frames, length, repeated), "row bigint, start int, last int, core bigint, whole bigint")
     by_core, by_whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
     counted = (
         contexts.withColumn("alike", F.count("*").over(by_whole))
