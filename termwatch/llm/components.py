@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwatch.llm.tables import release_shuffles
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for the nodes of ``edges`` (``a``, ``b``).
@@ -34,5 +36,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+    release_shuffles(edges.sparkSession)
     members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()

@@ -34,9 +34,11 @@ UNDETERMINED = "und"
 _ID_BITS = 60
 _ID = np.uint64((1 << _ID_BITS) - 1)
 _BASE = 0x9E3779B97F4A7C15
-#: Bytes of text taken apart at once, and phrases held before they are counted.
-_PART_BYTES = 1 << 20
-_HELD = 4_000_000
+#: What a task holds at once: documents of a batch, bytes of text taken apart, phrases before they are counted, and names.
+_DOCS = 1000
+_PART_BYTES = 1 << 18
+_HELD = 3_000_000
+_NAMES = 250_000
 _SPACE, _BREAK = 0x20, 0x0A
 #: A-Z become a-z, a tab a space, and every byte that ends a piece of text a line feed.
 _FOLD = bytes(
@@ -78,7 +80,7 @@ def split_words(texts: list[bytes]) -> Iterator[Words]:
         cut = data.find(b"\n", at + _PART_BYTES) + 1 or len(data)
         part = data[at:cut]
         codes = np.frombuffer(part, dtype=np.uint8)
-        up, down = _powers(1 << max(21, len(codes).bit_length()))
+        up, down = _powers(1 << max(20, len(codes).bit_length()))
         inside = np.zeros(len(codes) + 2, dtype=np.int8)
         inside[1:-1] = (codes != _SPACE) & (codes != _BREAK)
         edge = np.diff(inside)
@@ -103,6 +105,12 @@ def phrase_hashes(words: Words, salt: np.ndarray, longest: int) -> Iterator[tupl
         yield length, found, words.piece[: len(found)] == words.piece[length - 1 :]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, _DOCS):
+            yield batch.slice(first, _DOCS)
+
+
 def _columns(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
     texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
     return texts, batch.column("salt").to_numpy().view(np.uint64)
@@ -115,11 +123,12 @@ def _mine(rows: DataFrame, length: int, marks: np.ndarray) -> DataFrame:
         held: list[np.ndarray] = []
 
         def counted() -> pa.RecordBatch:
-            phrases, uses = np.unique(np.concatenate(held), return_counts=True)
+            together = np.concatenate(held)
             held.clear()
+            phrases, uses = np.unique(together, return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(uses)], names=["phrase", "uses"])
 
-        for batch in batches:
+        for batch in _slices(batches):
             texts, salt = _columns(batch)
             shard = batch.column("shard").to_numpy().astype(np.uint64) << np.uint64(_ID_BITS)
             for words in split_words(texts):
@@ -173,7 +182,7 @@ def _count(rows: DataFrame, marks: np.ndarray, longest: int) -> DataFrame:
             types = (pa.string(), pa.string(), pa.int64())
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "phrase", "uses"])
 
-        for batch in batches:
+        for batch in _slices(batches):
             texts, salt = _columns(batch)
             langs = batch.column("lang").to_pylist()
             for words in split_words(texts):
@@ -189,7 +198,7 @@ def _count(rows: DataFrame, marks: np.ndarray, longest: int) -> DataFrame:
                         else:
                             uses[key] = more
                             names[key] = langs[words.doc[place]], words.text(place, length)
-                if len(uses) > _HELD // 8:
+                if len(uses) > _NAMES:
                     yield result()
         yield result()
 
