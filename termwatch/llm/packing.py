@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 MAX_TOKENS = 4096
-#: Token ids of that many words are kept by a task; beyond it the memory is cleared, not the result.
+#: Token ids of that many words are kept by a worker; beyond it the memory is cleared, not the result.
 _REMEMBERED_WORDS = 400_000
 _WORDS_AT_ONCE = 20_000
 #: Sequence ids carry the bucket of equal lengths above this bit.
@@ -33,12 +33,6 @@ def binary_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
     return [longest] * (tokens // longest) + [1 << k for k in range(longest.bit_length() - 2, -1, -1) if rest >> k & 1]
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(tokenizer_json: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(tokenizer_json)
-
-
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit numbers, with a memory of words.
 
@@ -47,7 +41,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = _tokenizer(tokenizer_json)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -62,6 +57,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, which have most words in common."""
+    return WordEncoder(tokenizer_json)
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int = MAX_TOKENS) -> DataFrame:
     """One row for each piece of each document: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset, bucket``.
 
@@ -81,7 +82,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
