@@ -11,6 +11,7 @@ from termwatch.plans import (
     digest_jobs,
     hierarchy_jobs,
     quality_jobs,
+    renewal_jobs,
     report_jobs,
     sql_jobs,
     stage_jobs,
@@ -90,4 +91,6 @@ JOBS = {
     "subscribers_without_recipient": quality_jobs.subscribers_without_recipient,
     "services_without_contract": hierarchy_jobs.services_without_contract,
     "subscription_latest_state_stream": latest_state.subscription_latest_state_stream,
+    "renewal_likelihood": renewal_jobs.renewal_likelihood,
+    "renewal_packages": renewal_jobs.renewal_packages,
 }
