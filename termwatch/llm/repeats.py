@@ -120,6 +120,21 @@ def _spelled_out(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
         yield pd.DataFrame({"row": rows, "at": at, "string": np.array(found, dtype=np.uint64).view(np.int64), "wanted": wanted})
 
 
+def _with_counts(contexts: DataFrame) -> DataFrame:
+    """Phrases with a repeated core, with ``alike``, the number with the same reach, and ``asks``, whether to spell one out.
+
+    A common passage gives one core a large share of all phrases.  They are
+    counted before the shuffle, and the counts are joined back, as Spark can
+    split a join by such a key.
+    """
+    place = F.struct("row", "start")
+    reaches = contexts.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("alike"), F.min(place).alias("first"))
+    cores = reaches.groupBy("core").agg(F.sum("alike").alias("near"), F.min("alike").alias("least")).where("near > 1")
+    known = reaches.join(cores.select("core", "least"), "core")
+    asks = (F.col("least") == 1) & (F.col("first") == place)
+    return contexts.join(known, ["core", "whole"]).withColumn("asks", asks)
+
+
 def removed_spans(runs, places, length: int = LENGTH) -> list[tuple[int, int]]:
     """Maximal spans (start, end) covered by repeats that start in covered runs or at single places."""
     starts = [(r["start"], r["last"] + length) for r in (() if runs is None else runs) if r["covered"]]
@@ -149,14 +164,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     cores = long_texts.select("text").mapInPandas(lambda frames: _cores(frames, length), "core bigint, times bigint")
     repeated = filter_of(cores.groupBy("core").agg(F.sum("times").alias("times")).where("times > 1"), "core")
     contexts = long_texts.mapInPandas(lambda frames: _contexts(frames, length, repeated), "row bigint, start int, last int, core bigint, whole bigint")
-    by_core, by_whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
     counted = (
-        contexts.withColumn("alike", F.count("*").over(by_whole))
-        .withColumn("first", F.row_number().over(by_whole.orderBy("row", "start")) == 1)
-        .withColumn("near", F.count("*").over(by_core))
-        .withColumn("least", F.min("alike").over(by_core))
-        .where("near > 1")
-        .select("row", F.struct("start", "last", (F.col("alike") > 1).alias("covered"), (F.col("first") & (F.col("least") == 1)).alias("asks")).alias("run"))
+        _with_counts(stored(contexts, "phrases"))
+        .select("row", F.struct("start", "last", (F.col("alike") > 1).alias("covered"), "asks").alias("run"))
         .where("run.covered or run.asks")
     )
     runs = stored(counted.groupBy("row").agg(F.collect_list("run").alias("runs")), "repeated-phrases")
