@@ -144,6 +144,17 @@ def test_nearest_vectors_are_exact(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_copies_of_query_vectors_are_not_broadcast(spark, capsys):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(100)]
+    table = spark.createDataFrame(rows, "vec_id bigint, v array<double>")
+    found = vector_search.top_inner_products(table, "vec_id", F.col("v"), F.col("vec_id") % 50 == 0, 5)
+    assert len(found.collect()) == 10
+    capsys.readouterr()
+    found.explain()  # after the run this is the plan that ran
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_main_text_comes_from_the_host_s_usual_container(spark):
     # Invented pages of one host; the second has a side box longer than its text.
     page = '<html><head><title>t</title></head><body><nav>menu</nav><div class="box12"><h1>A &amp; B</h1><p>one<br>two <b>bold</b></p>{}</div><div class="other">{}</div><div class="comments">said</div><footer>f</footer><script>var p="</p>"</script>'
