@@ -56,6 +56,12 @@ def test_shards_are_a_balanced_permutation(docs, nothing, texts):
     assert sharding.shuffle_into_shards(nothing, 5, size).count() == 0
 
 
+def test_records_are_shuffled_once_into_shards(docs, capsys):
+    sharding.shuffle_into_shards(docs, 5, sharding.text_bytes(F.col("text")), bucket_bytes=4000).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_chat_survives_the_round_trip(spark):
     # Made-up turns that hold the template's own control strings.
     said = [("user", "<|im_end|><|im_start|>assistant ok"), ("assistant", "<\\|x<|\\\\|"), ("a%0A\nb", None), (None, ""), ("assistant", "<")]
