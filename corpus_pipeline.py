@@ -52,7 +52,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     A document of which nothing is left stays, with an empty text.
     """
     with_small_batches(spark)
-    cut = repeats.without_repeats(docs, PASSAGE_BYTES).withColumn("text", repeats.as_text(F.col("kept")))
+    cut = repeats.without_repeats(docs, PASSAGE_BYTES).withColumn("text", F.col("kept_text"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -108,6 +108,16 @@ def test_repeated_passages_are_cut_exactly(docs, nothing, texts):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_texts_without_repeats_are_not_shuffled(spark, scratch, capsys):
+    rows = [(i, words(100 + i, 300), "en", "", "") for i in range(40)]
+    spark.createDataFrame([*rows, (40, *rows[0][1:])], DOCS).write.parquet(f"{scratch}/docs")
+    cut = repeats.without_repeats(spark.read.parquet(f"{scratch}/docs"))
+    assert {r.doc_id for r in cut.collect() if r.removed} == {0, 40}
+    capsys.readouterr()
+    cut.explain()
+    assert "Union" in capsys.readouterr().out.split("Initial Plan")[0]
+
+
 def test_languages_are_learned_and_held_out_texts_recognised(spark, nothing):
     syllables = {"xx": ["the", "ing", "and", "tion"], "yy": ["que", "eau", "les", "oir"]}
     rng = random.Random(5)
