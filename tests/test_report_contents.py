@@ -220,3 +220,10 @@ def test_a_bad_value_fails_in_lenient_sessions_too(spark):
             stage(raw, SCHEMAS["object_owners"]).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_memberships_are_read_once_for_all_reports(spark, folder):
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        report_jobs.expiry_reports_union(spark, folder, AS_OF).explain()
+    assert plan.getvalue().count("ReadSchema: struct<subject_id:bigint,group_id:bigint>") == 1
