@@ -239,6 +239,19 @@ def check_order(encoder):
     assert encoder.encode([""]) == [[(0.0, b"")]]
 
 
+def test_characters_without_a_piece_need_no_search_of_their_own():
+    """Their words are segmented together with all others; only the words left open are searched one by one."""
+    model = open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb").read()
+    encoder = segmentation.Encoder(model, 2, np.random.default_rng(1).normal(-10, 1, 32_000))
+    searched, search = [], encoder.n_best
+    encoder.n_best = lambda word, n: searched.append(word) or search(word, n)
+    text = " ".join(f"line{i}\nand\U0001f600{i}" for i in range(50)) + "  \x00 "
+    found = encoder.encode([text, ""])
+    assert len(searched) <= 2 and found[1] == [(0.0, b"")]
+    assert len(found[0]) == 2 and all(encoder.vocabulary.spells(ids, text) for _, ids in found[0])
+    assert not encoder.vocabulary.spells(found[0][0][1], text + "x") and not encoder.vocabulary.spells(b"", text)
+
+
 def plain_shingles(text: str | None) -> set[tuple[str, ...]]:
     found = [w for w in re.split(r"[\x20\x09-\x0D]+", (text or "").lower()) if w]
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
