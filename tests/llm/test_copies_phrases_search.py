@@ -86,6 +86,15 @@ def test_collocations_are_counted_exactly(spark, support, top):
     assert phrases.collocations(table(spark, [])).count() == 0
 
 
+def test_a_phrase_is_spelled_once_however_many_tasks_meet_it(spark):
+    rows = [(i, "one common phrase and another one", "xx") for i in range(400)]
+    docs = table(spark, rows, partitions=20).selectExpr("text", "lang", "xxhash64(lang) salt", "cast(doc_id as int) place")
+    counts = phrases._candidates(docs, 100, 5)
+    assert {r.uses for r in counts.collect()} == {400, 800}
+    read = phrases.spelled(docs, counts, 5).where("id is not null").collect()
+    assert len(read) == len({r.phrase for r in read}) == counts.count() == 5 + 5 + 4 + 3 + 2
+
+
 def plain_ranking(docs, items, top):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     found = [(i, Counter(split(t))) for i, t, _ in docs]
