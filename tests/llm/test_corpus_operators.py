@@ -309,3 +309,14 @@ def test_packed_pieces_are_the_documents_tokens(docs, nothing, texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4").tobytes()
         assert b"".join(bytes(p.ids) for p in pieces if p.doc_id == doc) == ids
     assert packing.pack_documents(nothing, content, 2).count() == 0
+
+
+def test_a_batch_of_texts_is_encoded_like_each_of_them():
+    import pyarrow as pa
+
+    encoder = packing.WordEncoder(open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8").read())
+    texts = [None, "", "New york, new\nYORK's", "  \n ", "é\tb new ", None, "york", "İx straße. İ, ﬁn ǅ! don't a1 x,, ."]
+    plain = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for some in (slice(None), slice(0, 2), slice(2, 5), slice(0, 0)):
+        found = encoder.encode(pa.array(texts, pa.string())[some])
+        assert [np.frombuffer(ids, dtype="<u4").tolist() if ids else [] for ids in found] == plain[some]
